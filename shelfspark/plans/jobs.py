@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.operators import catalog as cat
 from shelfspark.operators import reports
+from shelfspark.session import job_output_dir
 from shelfspark.sources.tables import Shop
 
 
@@ -79,3 +81,41 @@ def reconcile_sale_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_emails(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_emails(_shop(spark, root))
+
+
+# Catalog and search ----------------------------------------------------------
+
+def catalog(spark: SparkSession, root: str) -> DataFrame:
+    return cat.catalog(_shop(spark, root))
+
+
+def search_global(spark: SparkSession, root: str) -> DataFrame:
+    return cat.search_global(_shop(spark, root))
+
+
+def search_title(spark: SparkSession, root: str) -> DataFrame:
+    return cat.search_title(_shop(spark, root))
+
+
+def search_category(spark: SparkSession, root: str) -> DataFrame:
+    return cat.search_category(_shop(spark, root))
+
+
+def search_author(spark: SparkSession, root: str) -> DataFrame:
+    return cat.search_author(_shop(spark, root))
+
+
+def search_publisher(spark: SparkSession, root: str) -> DataFrame:
+    return cat.search_publisher(_shop(spark, root))
+
+
+def stock_status(spark: SparkSession, root: str) -> DataFrame:
+    return cat.stock_status(_shop(spark, root))
+
+
+def book_by_isbn(spark: SparkSession, root: str) -> DataFrame:
+    return cat.book_by_isbn(_shop(spark, root))
+
+
+def export_catalog_json(spark: SparkSession, root: str) -> DataFrame:
+    return cat.export_catalog_json(_shop(spark, root), job_output_dir(spark, "catalog_json"))

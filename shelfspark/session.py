@@ -16,6 +16,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -49,3 +50,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="shelfspark-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's written output, under the shared checkpoint folder.
+
+    Jobs run without an explicit output path write here, so the files land on
+    storage every executor can reach.
+    """
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}-{uuid.uuid4().hex[:12]}"
