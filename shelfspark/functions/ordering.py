@@ -45,3 +45,34 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1,
     return (tagged.join(F.broadcast(offsets), _PART)
             .withColumn(name, number.cast("bigint"))
             .drop(_PART, _MID, "_ord_before"))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+               rows_per_block: int = 2_000_000) -> DataFrame:
+    """Add `name`: the largest `value_col` over rows with a smaller `order_col` (NULL for none).
+
+    A prefix maximum over the whole table, computed without a global window:
+    rows are cut into ranges of `order_col` sized from the table's count, each
+    range takes a running maximum inside itself, and a small table of range
+    maxima (one row per range) supplies the maximum of all earlier ranges.
+    `order_col` must be unique.
+    """
+    # One small aggregate fixes the range width; only its single row reaches the driver.
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if not n:
+        return df.withColumn(name, F.lit(None).cast(df.schema[value_col].dataType))
+    blocks = max(1, -(-n // rows_per_block))
+    width = max(1, -(-(hi - lo + 1) // blocks))
+    tagged = df.withColumn("_mb_block", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
+    block_max = tagged.groupBy("_mb_block").agg(F.max(value_col).alias("_mb_max"))
+    earlier = block_max.select(
+        "_mb_block",
+        F.max("_mb_max").over(Window.orderBy("_mb_block").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_mb_earlier"))
+    inside = F.max(value_col).over(Window.partitionBy("_mb_block").orderBy(order_col)
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    return (tagged.withColumn("_mb_inside", inside)
+            .join(F.broadcast(earlier), "_mb_block")
+            .withColumn(name, F.greatest("_mb_inside", "_mb_earlier"))
+            .drop("_mb_block", "_mb_inside", "_mb_earlier"))

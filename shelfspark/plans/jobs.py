@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.operators import access
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
+from shelfspark.sources import requests
 from shelfspark.sources.tables import Shop
 
 
@@ -119,3 +121,25 @@ def book_by_isbn(spark: SparkSession, root: str) -> DataFrame:
 
 def export_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     return cat.export_catalog_json(_shop(spark, root), job_output_dir(spark, "catalog_json"))
+
+
+# Request log -----------------------------------------------------------------
+
+def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.parse_api_requests(_shop(spark, root))
+
+
+def audit_access(spark: SparkSession, root: str) -> DataFrame:
+    return access.audit_access(_shop(spark, root))
+
+
+def route_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
+    return access.route_traffic_daily(_shop(spark, root))
+
+
+def request_log_quality(spark: SparkSession, root: str) -> DataFrame:
+    return access.request_log_quality(_shop(spark, root))
+
+
+def movement_log_quality(spark: SparkSession, root: str) -> DataFrame:
+    return access.movement_log_quality(_shop(spark, root))
