@@ -56,10 +56,13 @@ def audited_requests(shop: Shop, requests: DataFrame | None = None) -> DataFrame
 
 
 def ok_requests(shop: Shop, method: str, path: str | None = None, prefix: str | None = None) -> DataFrame:
-    """Distinct requests of one route that pass the access rules."""
-    req = shop.requests().where(F.col("method") == method)
-    req = req.where(F.col("path") == path) if path is not None else req.where(F.col("path").startswith(prefix))
-    return audited_requests(shop, req).where(F.col("status") == "OK")
+    """Distinct requests of one route that pass the access rules.
+
+    The audit runs over the whole log (revocations come from logouts anywhere in
+    it); the route filter is applied afterwards and pushed into the scan.
+    """
+    req = audited_requests(shop).where((F.col("method") == method) & (F.col("status") == "OK"))
+    return req.where(F.col("path") == path) if path is not None else req.where(F.col("path").startswith(prefix))
 
 
 def audit_access(shop: Shop) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import access
+from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
+from shelfspark.operators import customers, payments
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
 from shelfspark.sources import requests
@@ -143,3 +145,50 @@ def request_log_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def movement_log_quality(spark: SparkSession, root: str) -> DataFrame:
     return access.movement_log_quality(_shop(spark, root))
+
+
+# Carts, payments and customers -----------------------------------------------
+
+def cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_lines(_shop(spark, root))
+
+
+def cart_totals(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_totals(_shop(spark, root))
+
+
+def open_cart_value(spark: SparkSession, root: str) -> DataFrame:
+    return carts.open_cart_value(_shop(spark, root))
+
+
+def cart_add(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_add(_shop(spark, root))
+
+
+def cart_remove(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_remove(_shop(spark, root))
+
+
+def cart_clear(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_clear(_shop(spark, root))
+
+
+def carts_from_events(spark: SparkSession, root: str) -> DataFrame:
+    return carts.carts_from_events(_shop(spark, root))
+
+
+def screen_payments(spark: SparkSession, root: str) -> DataFrame:
+    return payments.screen_payments(_shop(spark, root))
+
+
+def screen_registrations(spark: SparkSession, root: str) -> DataFrame:
+    return customers.screen_registrations(_shop(spark, root))
+
+
+def lookup_users(spark: SparkSession, root: str) -> DataFrame:
+    return customers.lookup_users(_shop(spark, root))
+
+
+def apply_logouts(spark: SparkSession, root: str) -> DataFrame:
+    revoked, _ = customers.apply_logouts(_shop(spark, root))
+    return revoked
