@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import access
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
-from shelfspark.operators import customers, payments
+from shelfspark.operators import customers, integrity, payments
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
-from shelfspark.sources import requests
+from shelfspark.sources import requests, tables
 from shelfspark.sources.tables import Shop
 
 
@@ -192,3 +192,30 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
 def apply_logouts(spark: SparkSession, root: str) -> DataFrame:
     revoked, _ = customers.apply_logouts(_shop(spark, root))
     return revoked
+
+
+# Integrity ---------------------------------------------------------------------
+
+def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_columns(_shop(spark, root))
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_keys(_shop(spark, root))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_references(_shop(spark, root))
+
+
+def delete_users(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, _, _ = integrity.delete_users(_shop(spark, root))
+    return outcomes
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.integrity_audit(_shop(spark, root), job_output_dir(spark, "integrity_audit"))
+
+
+def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_shop_tables(spark, root, job_output_dir(spark, "typed_tables"))
