@@ -14,5 +14,13 @@ Layout:
     streaming/  Structured Streaming twins of the stateful jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Python functions that run inside tasks (the few pandas folds) are shipped with
+# the task by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

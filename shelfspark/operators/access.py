@@ -149,3 +149,9 @@ SELECT seq, claim_user_id AS user_id, required_role,
        CASE WHEN base = 'NO_TOKEN' THEN base WHEN seq > rv.rs THEN 'REVOKED' ELSE base END AS status
 FROM b LEFT JOIN rv USING (token)
 """
+
+
+def ok_calls_sql(method: str, path_regex: str) -> str:
+    """DuckDB text selecting distinct access-checked calls of one route (a reference for tests)."""
+    return (f"(SELECT x.* FROM ({AUDIT_ACCESS_SQL}) a JOIN (SELECT DISTINCT ON (seq) * FROM api_requests) x "
+            f"USING (seq) WHERE a.status = 'OK' AND x.method = '{method}' AND regexp_matches(x.path, '{path_regex}'))")

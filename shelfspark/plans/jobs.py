@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import access
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
-from shelfspark.operators import customers, integrity, payments
+from shelfspark.operators import customers, integrity, payments, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
 from shelfspark.sources import requests, tables
@@ -219,3 +219,33 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_shop_tables(spark, root, job_output_dir(spark, "typed_tables"))
+
+
+# Stock and replenishment -------------------------------------------------------
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_ledger(_shop(spark, root))
+
+
+def stock_closing_balances(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_closing_balances(_shop(spark, root))
+
+
+def reorders_from_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return stock.reorders_from_ledger(_shop(spark, root))
+
+
+def reorder_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return stock.reorder_worklist(_shop(spark, root))
+
+
+def restock_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return stock.restock_lead_times(_shop(spark, root))
+
+
+def adjust_stock(spark: SparkSession, root: str) -> DataFrame:
+    return stock.adjust_stock(_shop(spark, root))
+
+
+def confirm_orders(spark: SparkSession, root: str) -> DataFrame:
+    return stock.confirm_orders(_shop(spark, root))
