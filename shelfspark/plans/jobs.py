@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import access
+from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import customers, integrity, payments, stock
@@ -249,3 +249,25 @@ def adjust_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def confirm_orders(spark: SparkSession, root: str) -> DataFrame:
     return stock.confirm_orders(_shop(spark, root))
+
+
+# Analytics ---------------------------------------------------------------------
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_buyers(_shop(spark, root))
+
+
+def approx_top_books(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_top_books(_shop(spark, root))
+
+
+def approx_sale_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_sale_value_quantiles(_shop(spark, root))
+
+
+def books_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.books_bought_together(_shop(spark, root))
+
+
+def forecast_book_demand(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_book_demand(_shop(spark, root))
