@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
-from shelfspark.operators import customers, integrity, payments, stock
+from shelfspark.operators import customers, integrity, payments, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
 from shelfspark.sources import requests, tables
@@ -271,3 +271,17 @@ def books_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_book_demand(spark: SparkSession, root: str) -> DataFrame:
     return analytics.forecast_book_demand(_shop(spark, root))
+
+
+# Logged searches -----------------------------------------------------------------
+
+def answer_logged_searches(spark: SparkSession, root: str) -> DataFrame:
+    return search_index.answer_logged_searches(_shop(spark, root))
+
+
+def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
+    return search_index.zero_result_searches(_shop(spark, root))
+
+
+def search_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return search_index.search_by_route(_shop(spark, root))
