@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
-from shelfspark.operators import customers, integrity, payments, search_index, stock
+from shelfspark.operators import customers, ingest, integrity, payments, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
 from shelfspark.sources import requests, tables
@@ -285,3 +285,23 @@ def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
 
 def search_by_route(spark: SparkSession, root: str) -> DataFrame:
     return search_index.search_by_route(_shop(spark, root))
+
+
+# Catalog ingestion ---------------------------------------------------------------
+
+def normalize_books(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_books(_shop(spark, root)).select(*ingest.NORMALIZED_COLUMNS)
+
+
+def resolve_publishers(spark: SparkSession, root: str) -> DataFrame:
+    resolved, _ = ingest.resolve_publishers(_shop(spark, root))
+    return resolved
+
+
+def resolve_authors(spark: SparkSession, root: str) -> DataFrame:
+    resolved, _ = ingest.resolve_authors(_shop(spark, root))
+    return resolved
+
+
+def ingest_books(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_books(_shop(spark, root))["outcomes"]
