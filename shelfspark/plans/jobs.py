@@ -305,3 +305,11 @@ def resolve_authors(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_books(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_books(_shop(spark, root))["outcomes"]
+
+
+def register_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.register_customers(_shop(spark, root))["outcomes"]
+
+
+def update_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return customers.update_profiles(_shop(spark, root))["outcomes"]
