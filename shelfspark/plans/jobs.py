@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
+from shelfspark.operators import checkout as checkout_ops
 from shelfspark.operators import customers, ingest, integrity, payments, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
@@ -313,3 +314,7 @@ def register_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def update_profiles(spark: SparkSession, root: str) -> DataFrame:
     return customers.update_profiles(_shop(spark, root))["outcomes"]
+
+
+def checkout(spark: SparkSession, root: str) -> DataFrame:
+    return checkout_ops.checkout(_shop(spark, root))["outcomes"]
