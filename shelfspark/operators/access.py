@@ -46,6 +46,12 @@ def audited_requests(shop: Shop, requests: DataFrame | None = None) -> DataFrame
            .withColumn("_base", F.when(F.col("required_role").isNotNull(), base)))
     revocations = (req.where((F.col("method") == "POST") & (F.col("path") == LOGOUT_PATH) & (F.col("_base") == "OK"))
                    .groupBy("token").agg(F.min("seq").alias("_revoked_after")))
+    prior = shop.revoked_tokens()
+    if prior is not None:
+        # Tokens revoked before this log refuse every call in it.
+        revocations = (revocations.unionByName(prior.select("token", F.lit(None).cast("long").alias("_revoked_after"))
+                                               .withColumn("_revoked_after", F.lit(-(1 << 62)).cast("long")))
+                       .groupBy("token").agg(F.min("_revoked_after").alias("_revoked_after")))
     status = (F.when(F.col("required_role").isNull(), F.lit(None))
               .when(F.col("_base") == "NO_TOKEN", F.col("_base"))
               .when(F.col("seq") > F.col("_revoked_after"), F.lit("REVOKED"))

@@ -68,7 +68,7 @@ def route_parts(method: Column, path: Column) -> tuple[Column, Column]:
     return F.concat(method, F.lit(" "), templated), key
 
 
-def parse_api_requests(shop: Shop, requests: DataFrame | None = None) -> DataFrame:
+def parse_api_requests(shop: Shop | None, requests: DataFrame | None = None) -> DataFrame:
     """One typed row per distinct seq: route, path key, caller, body status and field map.
 
     body_status is NO_BODY for a NULL body, BAD_BODY for unreadable JSON, a

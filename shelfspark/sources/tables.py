@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.schemas import SHOP_SCHEMAS
+from shelfspark.schemas import REVOKED_TOKENS, SHOP_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -33,6 +33,10 @@ class Shop:
             return self._overrides[name]
         return self.spark.read.schema(SHOP_SCHEMAS[name]).parquet(self.path(name))
 
+    def revoked_tokens(self) -> DataFrame | None:
+        """Tokens revoked before the request log starts (id, token, expires_at, created_at), if any."""
+        return self._overrides.get("revoked_tokens")
+
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """A view of the same shop with some tables replaced, e.g. by a job's output."""
         return Shop(self.spark, self.root, {**self._overrides, **tables})
