@@ -408,3 +408,36 @@ DUPLICATE_EMAILS_SQL = """
 SELECT lower(email) AS email_key, COUNT(*)::BIGINT AS accounts, list_sort(list(user_id)) AS user_ids
 FROM users WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+def admin_reports(shop: Shop, as_of: str | dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The admin report pages for one reference date, by report name."""
+    return {
+        "sales_previous_month": sales_previous_month(shop, as_of),
+        "sales_on_date": sales_on_date(shop, as_of),
+        "top_customers": top_customers(shop, as_of),
+        "top_books": top_books(shop, as_of),
+        "replenishment_summary": replenishment_summary(shop),
+        "pending_orders": pending_orders(shop),
+        "dashboard": dashboard(shop, as_of),
+    }
+
+
+def publish_admin_reports(shop: Shop, out: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write every admin report for `as_of` to `{out}/{report}/as_of={date}`; one row per report.
+
+    Each report folder for a date is overwritten, so rerunning a date replaces
+    its reports and never duplicates them. rows counts what was written.
+    """
+    day = as_date(as_of).isoformat()
+    spark = shop.spark
+    counts = []
+    for name, df in admin_reports(shop, as_of).items():
+        folder = f"{out.rstrip('/')}/{name}/as_of={day}"
+        df.write.mode("overwrite").parquet(folder)
+        counts.append(spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("report_name"), "rows"))
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -318,3 +318,11 @@ def update_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def checkout(spark: SparkSession, root: str) -> DataFrame:
     return checkout_ops.checkout(_shop(spark, root))["outcomes"]
+
+
+def publish_admin_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.publish_admin_reports(_shop(spark, root), job_output_dir(spark, "admin_reports"))
+
+
+def cart_views(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_views(_shop(spark, root))
