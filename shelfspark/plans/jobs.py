@@ -11,7 +11,7 @@ from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import checkout as checkout_ops
-from shelfspark.operators import customers, ingest, integrity, payments, search_index, stock
+from shelfspark.operators import customers, ingest, integrity, merge, payments, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir
 from shelfspark.sources import requests, tables
@@ -326,3 +326,7 @@ def publish_admin_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def cart_views(spark: SparkSession, root: str) -> DataFrame:
     return carts.cart_views(_shop(spark, root))
+
+
+def merge_admin_changes(spark: SparkSession, root: str) -> DataFrame:
+    return merge.merge_admin_changes(_shop(spark, root))["books"]
