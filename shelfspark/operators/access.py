@@ -27,12 +27,8 @@ def required_role() -> F.Column:
             .when(path.startswith("/api/customer/") & ~path.isin(*PUBLIC_CUSTOMER_PATHS), F.lit("CUSTOMER")))
 
 
-def audited_requests(shop: Shop, requests: DataFrame | None = None) -> DataFrame:
-    """Every distinct request with required_role, token and access status.
-
-    Public routes keep required_role and status NULL.
-    """
-    req = shop.requests() if requests is None else requests
+def _with_base_status(req: DataFrame) -> DataFrame:
+    """Add required_role, token and the verdict of every rule except revocation (`_base`)."""
     auth = F.col("authorization")
     req = req.select("*", required_role().alias("required_role"),
                      F.regexp_extract(auth, r"^[^ ]* ([^ ]*)", 1).alias("token"))
@@ -42,33 +38,49 @@ def audited_requests(shop: Shop, requests: DataFrame | None = None) -> DataFrame
             .when(F.col("claim_exp").isNotNull() & (F.col("_epoch") >= F.col("claim_exp")), F.lit("EXPIRED"))
             .when(~F.coalesce(F.col("claim_role") == F.col("required_role"), F.lit(False)), F.lit("WRONG_ROLE"))
             .otherwise(F.lit("OK")))
-    req = (req.withColumn("_epoch", F.expr(f"timestampdiff(SECOND, {EPOCH}, ts)"))
-           .withColumn("_base", F.when(F.col("required_role").isNotNull(), base)))
-    revocations = (req.where((F.col("method") == "POST") & (F.col("path") == LOGOUT_PATH) & (F.col("_base") == "OK"))
+    return (req.withColumn("_epoch", F.expr(f"timestampdiff(SECOND, {EPOCH}, ts)"))
+            .withColumn("_base", F.when(F.col("required_role").isNotNull(), base)).drop("_epoch"))
+
+
+def audited_requests(shop: Shop, requests: DataFrame | None = None, routes: F.Column | None = None) -> DataFrame:
+    """Distinct requests with required_role, token and access status; public routes keep NULLs.
+
+    `routes` restricts the result to some requests. It is applied to the raw
+    rows before redelivered copies are dropped (copies are identical), so it
+    reaches the Parquet scan; revocations still come from every logout in the log.
+    """
+    raw = shop.table("api_requests") if requests is None else requests
+    main = _with_base_status((raw.where(routes) if routes is not None else raw).dropDuplicates(["seq"]))
+    logouts = _with_base_status(raw.where((F.col("method") == "POST") & (F.col("path") == LOGOUT_PATH))
+                                .dropDuplicates(["seq"]))
+    revocations = (logouts.where(F.col("_base") == "OK")
                    .groupBy("token").agg(F.min("seq").alias("_revoked_after")))
     prior = shop.revoked_tokens()
     if prior is not None:
         # Tokens revoked before this log refuse every call in it.
-        revocations = (revocations.unionByName(prior.select("token", F.lit(None).cast("long").alias("_revoked_after"))
-                                               .withColumn("_revoked_after", F.lit(-(1 << 62)).cast("long")))
+        revocations = (revocations.unionByName(prior.select("token", F.lit(-(1 << 62)).cast("long")
+                                                            .alias("_revoked_after")))
                        .groupBy("token").agg(F.min("_revoked_after").alias("_revoked_after")))
     status = (F.when(F.col("required_role").isNull(), F.lit(None))
               .when(F.col("_base") == "NO_TOKEN", F.col("_base"))
               .when(F.col("seq") > F.col("_revoked_after"), F.lit("REVOKED"))
               .otherwise(F.col("_base")))
-    return (req.join(revocations, "token", "left")
+    return (main.join(revocations, "token", "left")
             .withColumn("status", status)
-            .drop("_epoch", "_base", "_revoked_after"))
+            .drop("_base", "_revoked_after"))
+
+
+def route_filter(method: str, path: str | None = None, prefix: str | None = None) -> F.Column:
+    cond = F.col("method") == method
+    return cond & (F.col("path") == path) if path is not None else cond & F.col("path").startswith(prefix)
 
 
 def ok_requests(shop: Shop, method: str, path: str | None = None, prefix: str | None = None) -> DataFrame:
     """Distinct requests of one route that pass the access rules.
 
-    The audit runs over the whole log (revocations come from logouts anywhere in
-    it); the route filter is applied afterwards and pushed into the scan.
+    The route filter reaches the scan; revocations come from logouts anywhere in the log.
     """
-    req = audited_requests(shop).where((F.col("method") == method) & (F.col("status") == "OK"))
-    return req.where(F.col("path") == path) if path is not None else req.where(F.col("path").startswith(prefix))
+    return audited_requests(shop, routes=route_filter(method, path, prefix)).where(F.col("status") == "OK")
 
 
 def audit_access(shop: Shop) -> DataFrame:
