@@ -209,19 +209,19 @@ def audit_table(shop: Shop, table: str) -> DataFrame:
 def integrity_audit(shop: Shop, out: str | None = None) -> DataFrame:
     """Counts per table of stored, clean and quarantined rows; optionally writes both sets.
 
-    With `out`, clean rows go to `{out}/clean/{table}` and quarantined rows,
-    with their reasons, to `{out}/quarantine/{table}`.
+    With `out`, each table's distinct rows are written once to `{out}/{table}`,
+    partitioned by `quarantined`: clean rows under quarantined=false and
+    quarantined rows, with every reason found, under quarantined=true.
     """
     parts = []
     for table in RELATIONAL_TABLES:
-        audited = audit_table(shop, table)
+        audited = audit_table(shop, table).withColumn("quarantined", F.size("reasons") > 0)
         if out:
-            audited.write.mode("overwrite").parquet(f"{out}/_audited/{table}")
-            audited = shop.spark.read.parquet(f"{out}/_audited/{table}")
-            audited.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out}/clean/{table}")
-            audited.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
-        counts = audited.agg(F.count(F.when(F.size("reasons") == 0, 1)).alias("rows_clean"),
-                             F.count(F.when(F.size("reasons") > 0, 1)).alias("rows_quarantined"))
+            folder = f"{out.rstrip('/')}/{table}"
+            audited.write.mode("overwrite").partitionBy("quarantined").parquet(folder)
+            audited = shop.spark.read.parquet(folder).withColumn("quarantined", F.col("quarantined").cast("boolean"))
+        counts = audited.agg(F.count(F.when(~F.col("quarantined"), 1)).alias("rows_clean"),
+                             F.count(F.when(F.col("quarantined"), 1)).alias("rows_quarantined"))
         read = shop.table(table).agg(F.count(F.lit(1)).alias("rows_read"))
         parts.append(read.unionByName(counts, allowMissingColumns=True)
                      .agg(F.max("rows_read").alias("rows_read"), F.max("rows_clean").alias("rows_clean"),

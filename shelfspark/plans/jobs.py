@@ -330,3 +330,7 @@ def cart_views(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_admin_changes(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_admin_changes(_shop(spark, root))["books"]
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_error(_shop(spark, root))
