@@ -76,3 +76,16 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
             .join(F.broadcast(earlier), "_mb_block")
             .withColumn(name, F.greatest("_mb_inside", "_mb_earlier"))
             .drop("_mb_block", "_mb_inside", "_mb_earlier"))
+
+
+def largest_id(table: DataFrame, id_col: str) -> int:
+    """The largest value of an id column (0 for an empty table); one aggregate row reaches the driver."""
+    row = table.agg(F.max(id_col).alias("m")).first()
+    return int(row["m"]) if row is not None and row["m"] is not None else 0
+
+
+def assign_ids(rows: DataFrame, order: list[Column], id_col: str, existing: DataFrame | None = None,
+               start_after: int | None = None) -> DataFrame:
+    """Give `rows` new ids in `order`, continuing after the largest id of `existing` without gaps."""
+    top = start_after if start_after is not None else (largest_id(existing, id_col) if existing is not None else 0)
+    return number_rows(rows, order, id_col, start=top + 1)
