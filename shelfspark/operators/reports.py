@@ -20,6 +20,23 @@ DEFAULT_AS_OF = "2024-12-15"
 DEFAULT_DAY = "2024-06-15"
 
 
+def sales_between(shop: Shop, start: dt.date, end: dt.date | None = None) -> DataFrame:
+    """Sale headers with start <= sale_date < end (no upper bound when end is None).
+
+    When the sales are stored partitioned by month (column sale_month, 'YYYY-MM'),
+    the same window is also stated on the month so whole months are skipped.
+    """
+    sales = shop.sale_headers
+    cond = F.col("sale_date") >= ts_literal(start)
+    if end is not None:
+        cond = cond & (F.col("sale_date") < ts_literal(end))
+    if "sale_month" in sales.columns:
+        cond = cond & (F.col("sale_month") >= start.strftime("%Y-%m"))
+        if end is not None:
+            cond = cond & (F.col("sale_month") <= (end - dt.timedelta(days=1)).strftime("%Y-%m"))
+    return sales.where(cond)
+
+
 def _line_value() -> F.Column:
     """quantity x price of a sale line, exact: INT x DECIMAL(10,2) is DECIMAL(21,2)."""
     return F.col("quantity") * F.col("price")
@@ -33,7 +50,7 @@ def sales_previous_month(shop: Shop, as_of: str | dt.date = DEFAULT_AS_OF) -> Da
     day = as_date(as_of)
     end = month_start(day)
     start = add_months(end, -1)
-    sales = shop.sale_headers.where((F.col("sale_date") >= ts_literal(start)) & (F.col("sale_date") < ts_literal(end)))
+    sales = sales_between(shop, start, end)
     return (sales.agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_price").alias("total_sales"))
             .where(F.col("total_orders") > 0)
             .select(F.lit(start.strftime("%Y-%m")).alias("month"), "total_orders",
@@ -53,7 +70,7 @@ def sales_on_date(shop: Shop, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
     """Count and total the sales of one calendar day; no row when the day has none."""
     start = as_date(day)
     end = start + dt.timedelta(days=1)
-    sales = shop.sale_headers.where((F.col("sale_date") >= ts_literal(start)) & (F.col("sale_date") < ts_literal(end)))
+    sales = sales_between(shop, start, end)
     return (sales.agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_price").alias("total_sales"))
             .where(F.col("total_orders") > 0)
             .select(F.lit(start).alias("date"), "total_orders",
@@ -89,8 +106,8 @@ def top_customers(shop: Shop, as_of: str | dt.date = DEFAULT_AS_OF, months: int
     part prints as the text 'null', as the shop's page shows it.
     """
     start = add_months(as_date(as_of), -months)
-    per_user = (shop.sale_headers
-                .where((F.col("sale_date") >= ts_literal(start)) & F.col("user_id").isNotNull())
+    per_user = (sales_between(shop, start)
+                .where(F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("total_orders"),
                      F.sum("total_price").cast("decimal(20,2)").alias("total_spent")))
@@ -115,7 +132,7 @@ ORDER BY total_spent DESC, user_id ASC LIMIT 5
 
 def book_sales_since(shop: Shop, start: dt.date) -> DataFrame:
     """Copies and revenue per isbn over the distinct sale lines of sales at or after `start`."""
-    recent = shop.sale_headers.where(F.col("sale_date") >= ts_literal(start)).select("sale_id")
+    recent = sales_between(shop, start).select("sale_id")
     lines = shop.sale_items.join(recent, "sale_id", "left_semi").dropDuplicates(["sale_id", "isbn"])
     return (lines.groupBy("isbn")
             .agg(F.sum("quantity").cast("bigint").alias("total_sold"),

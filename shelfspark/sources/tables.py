@@ -90,8 +90,11 @@ def load_shop_tables(spark: SparkSession, root: str, out: str | None = None,
         check_schema(spark, shop.path(name), name)
         df = shop.table(name)
         if out:
-            df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}.parquet")
-            df = spark.read.schema(SHOP_SCHEMAS[name]).parquet(f"{out.rstrip('/')}/{name}.parquet")
+            from shelfspark.sources.writes import write_table
+
+            target = f"{out.rstrip('/')}/{name}.parquet"
+            write_table(df, target, name)
+            df = spark.read.schema(SHOP_SCHEMAS[name]).parquet(target)
         counted = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
                    .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")))
         parts.append(counted.select(F.lit(name).alias("table_name"),
