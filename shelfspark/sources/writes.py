@@ -14,7 +14,7 @@ from shelfspark.schemas import SHOP_SCHEMAS
 
 # Columns that partition a written table, derived from its own columns.
 PARTITIONS = {
-    "sale_headers": ("sale_month", F.date_format("sale_date", "yyyy-MM")),
+    "sale_headers": ("sale_month", lambda: F.date_format("sale_date", "yyyy-MM")),
 }
 
 
@@ -29,6 +29,6 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write a shop table as Parquet; sales get a month partition column for pruning."""
     if name in PARTITIONS:
         column, value = PARTITIONS[name]
-        df.withColumn(column, value).write.mode("overwrite").partitionBy(column).parquet(path)
+        df.withColumn(column, value()).write.mode("overwrite").partitionBy(column).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
