@@ -49,7 +49,9 @@ def _run_twice(spark, run, table_path: str, parts: int = 6):
     run(source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
     for p in paths[parts // 2:]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
-    return run(source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    result = run(source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    result.work = work
+    return result
 
 
 def _rows(df, cols):
@@ -69,6 +71,8 @@ def test_stream_reorders_equals_ledger(spark, shop, sf001):
                               .dropDuplicates(["seq"]))
     cols = ["seq", "isbn", "kind", "stock_before", "stock_after", "status", "reorder"]
     assert _rows(got, cols) == _rows(twin, cols)
+    late = spark.read.parquet(os.path.join(got.work, "out", "late")).count()
+    assert late == pq.read_metadata(path).num_rows - len(_in_order(path))
 
 
 def test_stream_access_audit_equals_batch(spark, shop):
