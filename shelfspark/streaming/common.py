@@ -8,7 +8,8 @@ batch replayed after a failure replaces its own output instead of adding to
 it; the streaming checkpoint guarantees a replayed batch sees the same files.
 State that outlives a batch (balances, carts, revoked tokens, the largest seq
 read so far) is kept as per-batch deltas; a batch reads the newest value of
-each key from the batches before it.
+each key from the batches before it, starting from the newest snapshot, which
+the jobs write every few batches so that reads do not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -75,7 +76,9 @@ class BatchState:
 
     def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """Every delta of `name` from batches before `before` (all when None), with batch_id."""
-        ids = [b for b in self._batches(name) if before is None or b < before]
+        return self._read(name, schema, [b for b in self._batches(name) if before is None or b < before])
+
+    def _read(self, name: str, schema: StructType, ids: list[int]) -> DataFrame:
         if not ids:
             return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
         paths = [f"{self.root}/{name}/batch_id={b}" for b in ids]
@@ -83,12 +86,29 @@ class BatchState:
                 .withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int")))
 
     def latest(self, name: str, schema: StructType, keys: list[str], before: int | None = None) -> DataFrame:
-        """The newest row per key among batches before `before`."""
+        """The newest row per key among batches before `before`.
+
+        Reads the newest snapshot (see `compact`) and only the deltas written after it.
+        """
         values = [c for c in schema.fieldNames() if c not in keys]
-        deltas = self.read_all(name, schema, before)
-        return (deltas.groupBy(*keys)
+        snaps = [b for b in self._batches(f"{name}_snapshot") if before is None or b < before]
+        base = snaps[-1] if snaps else None
+        ids = [b for b in self._batches(name) if (before is None or b < before) and (base is None or b > base)]
+        rows = self._read(name, schema, ids)
+        if base is not None:
+            rows = self._read(f"{name}_snapshot", schema, [base]).unionByName(rows)
+        return (rows.groupBy(*keys)
                 .agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*"))
 
+    def compact(self, name: str, schema: StructType, keys: list[str], batch_id: int) -> None:
+        """Write the newest row per key as of `batch_id` as a snapshot, so later reads skip older deltas."""
+        self.write(f"{name}_snapshot", batch_id, self.latest(name, schema, keys, before=batch_id + 1))
+
+    def newest(self, name: str, schema: StructType, before: int) -> DataFrame:
+        """The rows of the newest batch of `name` before `before` (empty when there is none)."""
+        ids = [b for b in self._batches(name) if b < before]
+        return self._read(name, schema, ids[-1:])
+
 
 SEQMAX_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "seq_max", "type": "long", "nullable": True, "metadata": {}}]})
@@ -101,7 +121,8 @@ def split_late(batch: DataFrame, batch_id: int, state: BatchState) -> tuple[Data
     in earlier batches, or earlier in this batch in file order. The new largest
     seq is recorded for the next batch.
     """
-    before = state.read_all("seq_max", SEQMAX_SCHEMA, batch_id).agg(F.max("seq_max").alias("m")).first()["m"]
+    # The recorded largest seq only grows, so the newest record holds it.
+    before = state.newest("seq_max", SEQMAX_SCHEMA, batch_id).agg(F.max("seq_max").alias("m")).first()["m"]
     files = sorted(r["_file"] for r in batch.select("_file").distinct().collect())
     order = F.lit(0).cast("long")
     for i, name in enumerate(files):

@@ -23,6 +23,7 @@ BALANCE = StructType([StructField("isbn", StringType()), StructField("stock", In
 CART_STATE = StructType(SHOP_SCHEMAS["shopping_cart"].fields + [StructField("deleted", BooleanType())])
 REVOKED = StructType([StructField("token", StringType())])
 LEDGER_COLUMNS = ["seq", "isbn", "kind", "stock_before", "stock_after", "status", "reorder"]
+COMPACT_EVERY = 8  # batches between state snapshots
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -32,7 +33,7 @@ def _read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def stream_reorders(spark: SparkSession, movements: str, shop: Shop, out: str, checkpoint: str,
-                    files_per_trigger: int | None = None) -> DataFrame:
+                    files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep every book's stock as movements arrive; emit ledger rows and pending reorders.
 
     LATE rows (seq at or below the largest seq read before them) are counted in
@@ -57,6 +58,8 @@ def stream_reorders(spark: SparkSession, movements: str, shop: Shop, out: str, c
         triggers = ledger.where(F.col("reorder")).join(clean.select("seq", F.col("ts").alias("order_date")), "seq")
         orders = stock.new_orders(shop, triggers.select("seq", "isbn", "order_date"), top=top_order + earlier)
         state.write("orders", batch_id, orders)
+        if batch_id % compact_every == compact_every - 1:
+            state.compact("stock", BALANCE, ["isbn"], batch_id)
         ledger.unpersist()
         batch.unpersist()
 
@@ -105,7 +108,7 @@ def stream_access_audit(spark: SparkSession, log: str, shop: Shop, out: str, che
 
 
 def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint: str,
-                 files_per_trigger: int | None = None) -> DataFrame:
+                 files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep every user's cart as cart calls arrive; write the carts that change in each batch.
 
     The opening carts are the shop's cart snapshot. Returns the final carts.
@@ -129,6 +132,8 @@ def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint
             .where(~F.col("quantity").eqNullSafe(F.col("_old")) | (batch_id == 0))
             .select("user_id", "isbn", "quantity", F.col("quantity").isNull().alias("deleted")))
         state.write("carts", batch_id, changes)
+        if batch_id % compact_every == compact_every - 1:
+            state.compact("carts", CART_STATE, ["user_id", "isbn"], batch_id)
         after.unpersist()
         batch.unpersist()
 

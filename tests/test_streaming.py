@@ -65,7 +65,8 @@ def shop(spark, sf001):
 
 def test_stream_reorders_equals_ledger(spark, shop, sf001):
     path = shop.path("stock_movements")
-    got = _run_twice(spark, lambda src, out, ck: streaming.stream_reorders(spark, src, shop, out, ck, 1), path)
+    got = _run_twice(spark, lambda src, out, ck: streaming.stream_reorders(spark, src, shop, out, ck, 1,
+                                                                                    compact_every=2), path)
     kept = spark.createDataFrame([(s,) for s in _in_order(path)], "seq long")
     twin = stock.stock_ledger(shop, movements=shop.table("stock_movements").join(kept, "seq", "left_semi")
                               .dropDuplicates(["seq"]))
@@ -86,7 +87,7 @@ def test_stream_access_audit_equals_batch(spark, shop):
 
 def test_stream_carts_equals_replay(spark, shop):
     path = shop.path("api_requests")
-    got = _run_twice(spark, lambda src, out, ck: streaming.stream_carts(spark, src, shop, out, ck, 1), path)
+    got = _run_twice(spark, lambda src, out, ck: streaming.stream_carts(spark, src, shop, out, ck, 1, compact_every=2), path)
     kept = spark.createDataFrame([(s,) for s in _in_order(path)], "seq long")
     twin = carts.carts_from_events(shop.with_tables(api_requests=shop.table("api_requests").join(kept, "seq", "left_semi")))
     cols = ["user_id", "isbn", "quantity"]
