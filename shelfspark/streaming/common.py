@@ -104,6 +104,23 @@ class BatchState:
         """Write the newest row per key as of `batch_id` as a snapshot, so later reads skip older deltas."""
         self.write(f"{name}_snapshot", batch_id, self.latest(name, schema, keys, before=batch_id + 1))
 
+    def members(self, name: str, schema: StructType, before: int) -> DataFrame:
+        """Distinct rows of a growing set kept as per-batch additions, from batches before `before`.
+
+        Reads the newest snapshot (see `compact_set`) and the additions after it.
+        """
+        snaps = [b for b in self._batches(f"{name}_snapshot") if b < before]
+        base = snaps[-1] if snaps else None
+        ids = [b for b in self._batches(name) if b < before and (base is None or b > base)]
+        rows = self._read(name, schema, ids)
+        if base is not None:
+            rows = self._read(f"{name}_snapshot", schema, [base]).unionByName(rows)
+        return rows.select(*schema.fieldNames()).distinct()
+
+    def compact_set(self, name: str, schema: StructType, batch_id: int) -> None:
+        """Write every member as of `batch_id` as a snapshot, so later reads skip older additions."""
+        self.write(f"{name}_snapshot", batch_id, self.members(name, schema, batch_id + 1))
+
     def newest(self, name: str, schema: StructType, before: int) -> DataFrame:
         """The rows of the newest batch of `name` before `before` (empty when there is none)."""
         ids = [b for b in self._batches(name) if b < before]

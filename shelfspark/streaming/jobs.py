@@ -76,9 +76,12 @@ def stock_orders_schema() -> StructType:
                        StructField("confirmed_date", SHOP_SCHEMAS["publisher_orders"]["confirmed_date"].dataType)])
 
 
-def _audited_batch(spark: SparkSession, shop: Shop, clean: DataFrame, state: BatchState, batch_id: int) -> Shop:
+def _audited_batch(spark: SparkSession, shop: Shop, clean: DataFrame, state: BatchState, batch_id: int,
+                   compact_every: int = COMPACT_EVERY) -> Shop:
     """A view of the shop whose request log is this batch, with tokens revoked in earlier batches."""
-    revoked = state.read_all("revoked", REVOKED, batch_id).select("token").distinct()
+    if batch_id % compact_every == 0 and batch_id > 0:
+        state.compact_set("revoked", REVOKED, batch_id - 1)
+    revoked = state.members("revoked", REVOKED, batch_id)
     prior = revoked.select(F.lit(0).cast("long").alias("id"), "token",
                            F.lit(None).cast("timestamp_ntz").alias("expires_at"),
                            F.lit(None).cast("timestamp_ntz").alias("created_at"))
@@ -89,14 +92,14 @@ def _audited_batch(spark: SparkSession, shop: Shop, clean: DataFrame, state: Bat
 
 
 def stream_access_audit(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint: str,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Classify protected-route calls as the request log arrives, remembering revoked tokens."""
     state = BatchState(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         clean, _ = split_late(batch, batch_id, state)
-        view = _audited_batch(spark, shop, clean.persist(), state, batch_id)
+        view = _audited_batch(spark, shop, clean.persist(), state, batch_id, compact_every)
         state.write("audit", batch_id, access.audit_access(view))
         batch.unpersist()
 
@@ -118,7 +121,7 @@ def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         clean, _ = split_late(batch, batch_id, state)
-        view = _audited_batch(spark, shop, clean.persist(), state, batch_id)
+        view = _audited_batch(spark, shop, clean.persist(), state, batch_id, compact_every)
         if batch_id == 0 or not state.read_all("carts", CART_STATE, batch_id).take(1):
             opening = shop.cart()
         else:

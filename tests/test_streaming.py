@@ -78,7 +78,8 @@ def test_stream_reorders_equals_ledger(spark, shop, sf001):
 
 def test_stream_access_audit_equals_batch(spark, shop):
     path = shop.path("api_requests")
-    got = _run_twice(spark, lambda src, out, ck: streaming.stream_access_audit(spark, src, shop, out, ck, 1), path)
+    got = _run_twice(spark, lambda src, out, ck: streaming.stream_access_audit(spark, src, shop, out, ck, 1,
+                                                                                        compact_every=2), path)
     kept = spark.createDataFrame([(s,) for s in _in_order(path)], "seq long")
     twin = access.audit_access(shop.with_tables(api_requests=shop.table("api_requests").join(kept, "seq", "left_semi")))
     cols = ["seq", "user_id", "required_role", "status"]
