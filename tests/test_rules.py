@@ -247,3 +247,20 @@ def test_max_before_matches_prefix_max(spark):
     for seq, v in values:
         assert got[seq] == best
         best = v if best is None else max(best, v)
+
+
+def test_index_matches_like_for_every_term_shape(spark):
+    from shelfspark.functions.patterns import contains_pattern
+    from shelfspark.operators.search_index import match_terms
+
+    texts = ["Optics", "Fleet Maps", "100% Clay", "Rome", "a_b", "x", "", "ÉCOLE lee"]
+    terms = ["lee", "%", "_", "___", "%_%", "r_me", "\\%", "a\\_b", "o", "école", "zz", "% %", "_x"]
+    texts_df = spark.createDataFrame([("title", str(i), t) for i, t in enumerate(texts)], "kind string, key string, text string")
+    terms_df = spark.createDataFrame([(t.lower(), contains_pattern(t.lower()), ["title"]) for t in terms],
+                                     "tid string, pattern string, kinds array<string>")
+    got = {(r.tid, r.key) for r in match_terms(terms_df, texts_df).collect()}
+    check = spark.createDataFrame([(t.lower(), contains_pattern(t.lower()), str(i), x)
+                                   for t in terms for i, x in enumerate(texts)],
+                                  "tid string, pattern string, key string, text string")
+    expected = {(r.tid, r.key) for r in check.where(F.like(F.lower("text"), F.lower("pattern"))).collect()}
+    assert got == expected
