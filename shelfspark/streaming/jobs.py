@@ -22,6 +22,7 @@ from shelfspark.streaming.common import BatchState, file_stream, run_to_end, spl
 BALANCE = StructType([StructField("isbn", StringType()), StructField("stock", IntegerType())])
 CART_STATE = StructType(SHOP_SCHEMAS["shopping_cart"].fields + [StructField("deleted", BooleanType())])
 REVOKED = StructType([StructField("token", StringType())])
+ORDERS_MADE = StructType([StructField("orders", LongType())])
 LEDGER_COLUMNS = ["seq", "isbn", "kind", "stock_before", "stock_after", "status", "reorder"]
 COMPACT_EVERY = 8  # batches between state snapshots
 
@@ -54,10 +55,14 @@ def stream_reorders(spark: SparkSession, movements: str, shop: Shop, out: str, c
         state.write("ledger", batch_id, ledger.select(*LEDGER_COLUMNS))
         state.write("stock", batch_id, ledger.where(F.col("status") != "NOT_FOUND").groupBy("isbn")
                     .agg(F.max_by("stock_after", "seq").cast("int").alias("stock")))
-        earlier = state.read_all("orders", stock_orders_schema(), batch_id).count()
+        # The running number of orders made so far is kept as one row per batch.
+        made = state.newest("orders_made", ORDERS_MADE, batch_id).first()
+        earlier = int(made["orders"]) if made is not None else 0
         triggers = ledger.where(F.col("reorder")).join(clean.select("seq", F.col("ts").alias("order_date")), "seq")
         orders = stock.new_orders(shop, triggers.select("seq", "isbn", "order_date"), top=top_order + earlier)
         state.write("orders", batch_id, orders)
+        state.write("orders_made", batch_id, spark.read.parquet(f"{out}/orders/batch_id={batch_id}")
+                    .agg((F.count(F.lit(1)) + F.lit(earlier)).alias("orders")))
         if batch_id % compact_every == compact_every - 1:
             state.compact("stock", BALANCE, ["isbn"], batch_id)
         ledger.unpersist()
@@ -68,14 +73,6 @@ def stream_reorders(spark: SparkSession, movements: str, shop: Shop, out: str, c
     return _read_batches(spark, f"{out}/ledger", stock.LEDGER_SCHEMA)
 
 
-def stock_orders_schema() -> StructType:
-    return StructType([StructField("order_id", LongType()), StructField("seq", LongType()),
-                       StructField("isbn", StringType()), StructField("quantity_ordered", IntegerType()),
-                       StructField("order_date", SHOP_SCHEMAS["publisher_orders"]["order_date"].dataType),
-                       StructField("status", StringType()),
-                       StructField("confirmed_date", SHOP_SCHEMAS["publisher_orders"]["confirmed_date"].dataType)])
-
-
 def _audited_batch(spark: SparkSession, shop: Shop, clean: DataFrame, state: BatchState, batch_id: int,
                    compact_every: int = COMPACT_EVERY) -> Shop:
     """A view of the shop whose request log is this batch, with tokens revoked in earlier batches."""

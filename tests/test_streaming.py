@@ -74,6 +74,11 @@ def test_stream_reorders_equals_ledger(spark, shop, sf001):
     assert _rows(got, cols) == _rows(twin, cols)
     late = spark.read.parquet(os.path.join(got.work, "out", "late")).count()
     assert late == pq.read_metadata(path).num_rows - len(_in_order(path))
+    # Reorders across all batches are numbered after the largest order_id, in seq order.
+    orders = sorted((r.order_id, r.seq) for r in spark.read.parquet(os.path.join(got.work, "out", "orders")).collect())
+    top = max(r.order_id for r in shop.publisher_orders.collect())
+    expected = sorted(r.seq for r in twin.where("reorder").collect())
+    assert orders == [(top + 1 + i, seq) for i, seq in enumerate(expected)]
 
 
 def test_stream_access_audit_equals_batch(spark, shop):
