@@ -114,3 +114,17 @@ def test_stream_parse_requests_each_seq_once(spark, shop):
                      shop.path("api_requests"))
     cols = ["seq", "route", "path_key", "user_id", "body_status"]
     assert _rows(got, cols) == _rows(parse_api_requests(shop), cols)
+
+
+def test_stream_audit_with_many_files_in_one_batch(spark, shop):
+    """All files in one micro-batch: the LATE rule must follow file order across them."""
+    path = shop.path("api_requests")
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(work, "in")
+    os.makedirs(source)
+    _split(path, source, 5)
+    got = streaming.stream_access_audit(spark, source, shop, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    kept = spark.createDataFrame([(s,) for s in _in_order(path)], "seq long")
+    twin = access.audit_access(shop.with_tables(api_requests=shop.table("api_requests").join(kept, "seq", "left_semi")))
+    cols = ["seq", "user_id", "required_role", "status"]
+    assert _rows(got, cols) == _rows(twin, cols)
