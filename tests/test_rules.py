@@ -264,3 +264,37 @@ def test_index_matches_like_for_every_term_shape(spark):
                                   "tid string, pattern string, key string, text string")
     expected = {(r.tid, r.key) for r in check.where(F.like(F.lower("text"), F.lower("pattern"))).collect()}
     assert got == expected
+
+
+def test_registration_and_profile_tables(spark):
+    import json as _json
+
+    def reg(seq, **fields):
+        # Sign-up bodies are made up for the test.
+        body = {"username": "new", "password": "Passw0rdX", "firstName": "N", "lastName": "W",
+                "email": "n@w.io", "phone": "+1 555 000 1111", "address": "1 Road", **fields}
+        return _request(seq, "POST", "/api/customer/register", _json.dumps(body), token=None)
+
+    shop = make_shop(
+        spark,
+        users=[(5, "ann", "Ann", "Lee", "ann@x.io", "CUSTOMER"), (6, "bo", "Bo", None, "bo@x.io", "CUSTOMER")],
+        customer_profiles=[(5, "+1 555 123 4567", "Old Street 1")],
+        api_requests=[
+            reg(1), reg(2, username="NEW", email="other@w.io"), reg(3, username="third", email="N@W.IO"),
+            reg(4, username="fourth", email="f@w.io", phone="+1 (555) 22-33-44-55"),
+            _request(10, "PUT", "/api/customer/profile", _json.dumps({"firstName": "Annie", "email": "bo@x.io"})),
+            _request(11, "PUT", "/api/customer/profile", _json.dumps({"phone": "+1 555 999 8888", "lastName": ""})),
+            _request(12, "PUT", "/api/customer/profile", _json.dumps({"firstName": "Anna"}))])
+    registered = customers.register_customers(shop)
+    outcomes = {r.seq: (r.status, r.user_id) for r in registered["outcomes"].collect()}
+    assert outcomes == {1: ("OK", 7), 2: ("USERNAME_TAKEN", None), 3: ("EMAIL_TAKEN", None), 4: ("OK", 8)}
+    assert sorted((r.user_id, r.username, r.role) for r in registered["users"].collect()) == [
+        (7, "new", "CUSTOMER"), (8, "fourth", "CUSTOMER")]
+    assert sorted(r.user_id for r in registered["customer_profiles"].collect()) == [7, 8]
+
+    updated = customers.update_profiles(shop)
+    assert {r.seq: r.status for r in updated["outcomes"].collect()} == {10: "EMAIL_TAKEN", 11: "OK", 12: "OK"}
+    ann = [r for r in updated["users"].collect() if r.user_id == 5][0]
+    assert (ann.first_name, ann.last_name, ann.email) == ("Anna", "Lee", "ann@x.io")
+    profile = updated["customer_profiles"].collect()[0]
+    assert (profile.phone_number, profile.shipping_address) == ("+1 555 999 8888", "Old Street 1")
