@@ -298,3 +298,34 @@ def test_registration_and_profile_tables(spark):
     assert (ann.first_name, ann.last_name, ann.email) == ("Anna", "Lee", "ann@x.io")
     profile = updated["customer_profiles"].collect()[0]
     assert (profile.phone_number, profile.shipping_address) == ("+1 555 999 8888", "Old Street 1")
+
+
+def test_competing_checkouts_and_written_rows(spark):
+    from shelfspark.operators import checkout as checkout_ops
+
+    # The card number is a public test number, made up for the test.
+    pay = json.dumps({"creditCard": "4111111111111111", "expiryDate": "12/35"})
+    calls = [_request(10 + u, "POST", "/api/customer/checkout", pay, user=u, token=f"t{u}") for u in (1, 2, 3, 4)]
+    calls.append(_request(20, "POST", "/api/customer/checkout", pay, user=2, token="t2"))
+    shop = make_shop(
+        spark,
+        books=_books(("X", "T", 1, None, Decimal("2.00"), "Art", 5, 3), ("Y", "U", 1, None, Decimal("9.99"), "Art", 0, 1)),
+        shopping_cart=[(1, "X", 4), (1, "Y", 1), (2, "X", 3), (3, "X", 3), (4, "X", 2)],
+        sale_headers=[(100, TS, Decimal("1.00"), 9, None, None, None)],
+        publisher_orders=[(7, "Y", 50, TS, "Pending", None)],
+        api_requests=calls)
+    result = checkout_ops.checkout(shop)
+    outcomes = {r.seq: (r.status, r.sale_id, r.total_price) for r in result["outcomes"].collect()}
+    assert outcomes == {11: ("INSUFFICIENT_STOCK", None, None), 12: ("OK", 101, Decimal("6.00")),
+                        13: ("INSUFFICIENT_STOCK", None, None), 14: ("OK", 102, Decimal("4.00")),
+                        20: ("EMPTY_CART", None, None)}
+    assert {r.isbn: r.quantity_in_stock for r in result["books"].collect()} == {"X": 0, "Y": 0}
+    headers = sorted((r.sale_id, r.user_id, r.payment_method, r.last_four_digits, r.expiry_date)
+                     for r in result["sale_headers"].collect())
+    assert headers == [(101, 2, "VISA", "1111", "12/35"), (102, 4, "VISA", "1111", "12/35")]
+    assert sorted((r.sale_id, r.isbn, r.quantity, r.price) for r in result["sale_items"].collect()) == [
+        (101, "X", 3, Decimal("2.00")), (102, "X", 2, Decimal("2.00"))]
+    assert [(r.order_id, r.isbn, r.quantity_ordered, r.status) for r in result["publisher_orders"].collect()] == [
+        (8, "X", 50, "Pending")]
+    assert sorted((r.user_id, r.isbn) for r in result["shopping_cart"].collect()) == [
+        (1, "X"), (1, "Y"), (3, "X")]
