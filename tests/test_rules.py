@@ -329,3 +329,21 @@ def test_competing_checkouts_and_written_rows(spark):
         (8, "X", 50, "Pending")]
     assert sorted((r.user_id, r.isbn) for r in result["shopping_cart"].collect()) == [
         (1, "X"), (1, "Y"), (3, "X")]
+
+
+def test_delete_users_keeps_referenced_accounts(spark):
+    from shelfspark.operators import integrity
+
+    shop = make_shop(
+        spark,
+        users=[(7, "a", None, None, None, "CUSTOMER"), (14, "b", None, None, None, "CUSTOMER"),
+               (28, "c", None, None, None, "CUSTOMER")],
+        customer_profiles=[(7, "+1 555 000 0000", "x"), (7, "+1 555 000 0000", "x"), (14, "+1 555 111 1111", "y")],
+        sale_headers=[(1, TS, Decimal("1.00"), 14, None, None, None)],
+        shopping_cart=[(28, "X", 1)])
+    ids = spark.createDataFrame([(7,), (14,), (21,), (28,), (7,)], "user_id long")
+    outcomes, users, profiles = integrity.delete_users(shop, ids)
+    assert {r.user_id: r.status for r in outcomes.collect()} == {7: "OK", 14: "REFERENCED", 21: "NOT_FOUND",
+                                                                 28: "REFERENCED"}
+    assert sorted(r.user_id for r in users.collect()) == [14, 28]
+    assert [r.user_id for r in profiles.collect()] == [14]
