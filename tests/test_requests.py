@@ -105,3 +105,15 @@ def test_closing_balances_and_reorders_follow_the_ledger(spark):
     assert (closing["Y"].opening_stock, closing["Y"].closing_stock, closing["Y"].applied) == (0, 0, 0)
     orders = stock.reorders_from_ledger(shop).collect()
     assert [(o.order_id, o.seq, o.isbn, o.quantity_ordered, o.status) for o in orders] == [(41, 2, "X", 50, "Pending")]
+
+
+def test_publishing_reports_twice_replaces_them(spark, sf001):
+    from shelfspark.operators import reports
+    from shelfspark.sources.tables import Shop
+
+    shop = Shop(spark, sf001)
+    out = tempfile.mkdtemp(prefix="reports-test-")
+    first = {r.report_name: r.rows for r in reports.publish_admin_reports(shop, out).collect()}
+    second = {r.report_name: r.rows for r in reports.publish_admin_reports(shop, out).collect()}
+    assert first == second and first["top_books"] == 10 and first["dashboard"] == 1
+    assert spark.read.parquet(f"{out}/top_books").count() == 10
