@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.llm import byte_pairs
+from shelfspark.llm import byte_pairs, decontaminate, languages, line_dedup, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,6 +19,42 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def fold(folds: int) -> F.Column:
+    """A document's fold, a checksum of its id, for splitting labelled rows into learned and held-out ones."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     return byte_pairs.round_trip_digests(table(spark, root, "documents"), vocabulary())
+
+
+def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many of them other documents repeat, and a digest of what stays."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    kept = line_dedup.drop_repeated_lines(docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, root, "documents")
+    model = languages.train(docs.where(fold(5) != 0))
+    return (languages.identify(docs, model, keep=["doc_id"])
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat benchmark phrases, and of which items."""
+    found = decontaminate.find_benchmark_text(table(spark, root, "documents"), table(spark, root, "benchmark"),
+                                              keep=["doc_id"])
+    listed = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("bigint").alias("n_hit"),
+                        F.size("items").cast("bigint").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"),
+                        (F.size("hit_words") > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))
