@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import byte_pairs, decontaminate, languages, line_dedup, simhash
+from shelfspark.llm import byte_pairs, decontaminate, languages, line_dedup, nearest, personal_data, quality, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,6 +36,25 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, root, "documents")
+    model = quality.train(docs, table(spark, root, "labels").where(fold(4) != 2))
+    return quality.score(docs, model, keep=["doc_id"]).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts, and where it stands."""
+    return personal_data.count_personal_data(table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = table(spark, root, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, root, "documents"))
