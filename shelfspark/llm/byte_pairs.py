@@ -16,7 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,11 +92,11 @@ class MergeTable:
         n = len(text)
         ids = np.append(self.of_byte[text], -1)
         # Neighbours within a word; n stands for "none".
-        following, before = np.arange(1, n + 2), np.arange(-1, n)
+        following, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         filled = lengths > 0
         following[ends[filled] - 1], before[(ends - lengths)[filled]], following[n], before[n] = n, n, n, n
         pair = np.full(n + 1, NONE, np.int32)
-        inner = np.flatnonzero(following[:n] < n)
+        inner = np.flatnonzero(following[:n] < n).astype(np.int32)
         pair[inner] = self.lookup(ids[inner], ids[inner + 1])
 
         # The inverted index. Positions known from the start are one sorted array with a
@@ -113,7 +113,7 @@ class MergeTable:
             lo, hi = slices.pop(rank, (0, 0))
             at = known[lo:hi]
             if more := later.pop(rank, None):
-                at = np.unique(np.concatenate([at, np.array(more)]))
+                at = np.unique(np.concatenate([at, np.array(more, np.int32)]))
             at = at[pair[at] == rank]
             if not len(at):
                 continue
@@ -165,12 +165,12 @@ class _Codes(dict):
 class Codec:
     """Encodes lists of texts, remembering the pieces already merged.
 
-    `remembered` only bounds the memory of that record: it is emptied when it holds more
-    pieces, which are then merged again.
+    `remembered` and `at_once` only bound memory: the record is emptied when it holds more
+    pieces, which are then merged again, and so many words are merged together.
     """
 
-    def __init__(self, table: MergeTable, remembered: int = 600_000):
-        self.table, self.remembered = table, remembered
+    def __init__(self, table: MergeTable, remembered: int = 400_000, at_once: int = 100_000):
+        self.table, self.remembered, self.at_once = table, remembered, at_once
         self.pieces, self.words = re.compile(PIECE).findall, regex.compile(SPLIT).findall
         self.codes, self.encoded = _Codes(), []
 
@@ -188,9 +188,11 @@ class Codec:
     def _merge(self, pieces: list[str]) -> None:
         numbers = _Codes()
         split = [[numbers[word] for word in self.words(piece)] for piece in pieces]
-        ids, counts = self.table.replay([word.encode() for word in numbers])
-        data = ids.astype("<u4").tobytes()
-        words = [data[a:b] for a, b in pairwise([0, *(4 * np.cumsum(counts)).tolist()])]
+        words: list[bytes] = []
+        for some in batched(numbers, self.at_once):
+            ids, counts = self.table.replay([word.encode() for word in some])
+            data = ids.astype("<u4").tobytes()
+            words += [data[a:b] for a, b in pairwise([0, *(4 * np.cumsum(counts)).tolist()])]
         self.encoded += [b"".join([words[number] for number in piece]) for piece in split]
 
     def decode(self, ids: bytes) -> bytes:
