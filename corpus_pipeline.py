@@ -24,10 +24,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take repeated lines out of the texts; documents of which nothing is left go."""
+    """Take repeated lines out of the texts. Every document stays, even one of which no line is left."""
     kept = line_dedup.drop_repeated_lines(docs)
-    return (kept.where((F.col("n_dropped") < F.col("n_lines")) | F.col("text").isNull())
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

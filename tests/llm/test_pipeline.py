@@ -30,8 +30,8 @@ def test_stages(spark, tmp_path):
         kept.append({row["doc_id"]: row["text"] for row in docs.collect()})
     language, lines, near, clean = kept
     assert set(texts) - set(language) == {53, 54}
-    assert set(language) - set(lines) == {50}  # its only line is that of document 3
-    assert (lines[55], lines[56]) == ("all rights reserved here", texts[6][::-1])
+    assert set(lines) == set(language)
+    assert (lines[50], lines[55], lines[56]) == ("", "all rights reserved here", texts[6][::-1])
     assert set(lines) - set(near) == {51}
     assert set(near) - set(clean) == {52}
 
