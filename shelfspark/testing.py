@@ -1,4 +1,4 @@
-"""Helpers to compare a job's result with a DuckDB statement over the same Parquet tables."""
+"""Small shops made of rows, and helpers to compare a job's result with a DuckDB statement over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ import os
 
 from pyspark.sql import DataFrame
 
+from shelfspark.schemas import SHOP_SCHEMAS
+from shelfspark.sources.tables import Shop
+
 SHOP_TABLES = ["publishers", "authors", "books", "book_authors", "users", "customer_profiles", "sale_headers",
                "sale_items", "publisher_orders", "shopping_cart", "stock_movements", "api_requests"]
 
@@ -72,3 +75,13 @@ def diff(expected: list[tuple], actual: list[tuple], limit: int = 5) -> str:
         return ""
     return (f"{len(missing)} expected rows missing, {len(extra)} unexpected rows; "
             f"missing e.g. {missing[:limit]}; unexpected e.g. {extra[:limit]}")
+
+
+def make_shop(spark, **tables) -> Shop:
+    """A shop built from small in-memory rows; tables not given are empty."""
+    frames = {}
+    for name, schema in SHOP_SCHEMAS.items():
+        rows = tables.get(name, [])
+        frames[name] = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) if isinstance(r, dict)
+                                              else tuple(r) for r in rows], schema)
+    return Shop(spark, "/nonexistent", frames)

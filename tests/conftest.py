@@ -12,9 +12,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from shelfspark.schemas import SHOP_SCHEMAS
 from shelfspark.session import build_session
-from shelfspark.sources.tables import Shop
 
 
 @pytest.fixture(scope="session")
@@ -32,13 +30,3 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
-
-
-def make_shop(spark, **tables) -> Shop:
-    """A shop built from small in-memory rows; tables not given are empty."""
-    frames = {}
-    for name, schema in SHOP_SCHEMAS.items():
-        rows = tables.get(name, [])
-        frames[name] = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) if isinstance(r, dict)
-                                              else tuple(r) for r in rows], schema)
-    return Shop(spark, "/nonexistent", frames)
