@@ -23,9 +23,22 @@ KEYED_SEGMENT_RE = r"^(.*?(?:/books/isbn/|/books/category/|/admin/books/|/report
 ORDER_CONFIRM_RE = r"^(.*?/admin/orders/)([^/]*)(/confirm(?:/.*)?)$"
 
 
+# A number outside strings, with everything before it since the last one.
+BARE_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_fields(body: Column) -> Column:
-    """map<string,string> of a JSON object body; NULL when unreadable or not an object."""
-    return F.from_json(body, "map<string,string>")
+    """map<string,string> of a JSON object body; NULL when unreadable or not an object.
+
+    Numbers keep the text they were written with (12.50 stays 12.50).
+    """
+    # Spark reads one value and ignores text after it; inside an array such text is an error.
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    read = F.when((F.size(alone) == 1) & body.rlike(r"\}\s*\z"), alone[0])
+    quoted = F.from_json(F.regexp_replace(body, BARE_NUMBER, '$1"$2"'), "map<string,string>", STRICT_JSON)
+    written = F.transform_values(quoted, lambda key, text: F.when(text.rlike(r"^[\[{]"), read[key]).otherwise(text))
+    return F.when(read.isNotNull(), written)
 
 
 def _form_decode(text: Column) -> Column:

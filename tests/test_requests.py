@@ -6,10 +6,9 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from conftest import make_shop
-
 from shelfspark.operators import access, catalog, customers, stock
 from shelfspark.sources.requests import parse_api_requests
+from shelfspark.testing import make_shop
 
 TS = dt.datetime(2024, 3, 1, 8, 0, 0)
 EXP = int(dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc).timestamp())
@@ -49,6 +48,24 @@ def test_parse_routes_and_fields(spark):
     assert rows[10].route == "GET /api/books/category/{key}"
 
 
+def test_json_is_read_strictly_and_numbers_keep_their_text(spark):
+    bodies = {1: ("OK", {"a": "12.50", "b": "22.0", "c": "-0.10e2", "d": "x \" 3.0", "e": "[1,2]", "f": "true"}),
+              2: ("BAD_BODY", None), 3: ("BAD_BODY", None), 4: ("BAD_BODY", None), 5: ("OK", {"a": "1"}), 6: ("OK", {})}
+    texts = ['{"a": 12.50, "b":22.0,"c":-0.10e2,"d":"x \\" 3.0","e":[1, 2],"f":true}', "{'a':1}", '{"a":1} junk', '{"a":NaN}',
+             ' {"a":1}\n', "{}"]
+    shop = make_shop(spark, api_requests=[_row(i, "POST", "/api/customer/cart/add", text) for i, text in enumerate(texts, 1)])
+    assert {r.seq: (r.body_status, r.fields) for r in parse_api_requests(shop).collect()} == bodies
+
+
+def test_profile_updates_without_a_user_settle(spark):
+    shop = make_shop(spark, users=[(7, "ann", None, None, "a@x.io", "CUSTOMER")], api_requests=[
+        _row(1, "PUT", "/api/customer/profile", '{"email": "new@x.io"}', user=None),
+        _row(2, "PUT", "/api/customer/profile", '{"email": "NEW@x.io"}', user=7),
+        _row(3, "PUT", "/api/customer/profile", '{"email": "A@x.io"}', user=None)])
+    outcomes = customers.update_profiles(shop)["outcomes"].collect()
+    assert {r.seq: r.status for r in outcomes} == {1: "OK", 2: "EMAIL_TAKEN", 3: "EMAIL_TAKEN"}
+
+
 def test_route_traffic_counts_refusals_only_on_protected_routes(spark):
     shop = make_shop(spark, api_requests=[
         _row(1, "GET", "/api/books/global-search", auth=None, user=None, role=None, query="query=ab"),
