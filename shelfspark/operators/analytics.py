@@ -20,13 +20,18 @@ from shelfspark.session import checkpoint_dir
 from shelfspark.sources.tables import Shop
 
 
-def approx_distinct_buyers(shop: Shop, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of different customers per book (HyperLogLog, relative error ~rsd)."""
+def approx_distinct_buyers(shop: Shop, registers_log2: int = 14) -> DataFrame:
+    """Estimated number of different customers per book.
+
+    A HyperLogLog sketch with 2^14 registers errs by about 0.7%, and counts small numbers
+    of buyers almost exactly.
+    """
     buyers = (shop.sale_items.select("sale_id", "isbn")
               .join(shop.sale_headers.where(F.col("user_id").isNotNull()).select("sale_id", "user_id"), "sale_id")
               .join(shop.books.select("isbn"), "isbn", "left_semi"))
     return (buyers.groupBy("isbn")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(registers_log2))).cast("double")
+                 .alias("buyers_estimate")))
 
 
 APPROX_DISTINCT_BUYERS_SQL = """
@@ -127,26 +132,31 @@ def monthly_copies(shop: Shop) -> DataFrame:
             .agg(F.sum("quantity").cast("long").alias("copies")))
 
 
-def forecast_book_demand(shop: Shop, last_month: str | dt.date = "2024-11-01", history: int = 12) -> DataFrame:
+def forecast_book_demand(shop: Shop, last_month: str | dt.date = "2024-11-01", fade: float = 0.9) -> DataFrame:
     """Predicted copies of each sold book in the month after `last_month`.
 
-    The prediction is the median of the book's copies over the `history` months
-    up to and including `last_month`, months without sales counting as zero.
-    Monthly counts are small and skewed, so the median beats both the mean and
-    last month's count on absolute error in held-out months.
+    The prediction is a weighted median of the book's copies over all months up to and
+    including `last_month`. Each month weighs `fade` times the month after it, and months
+    without sales count as zero. Monthly counts are small and skewed, so the median beats
+    both the mean and last month's count on absolute error in held-out months.
     """
     end = as_date(last_month).replace(day=1)
-    start = add_months(end, -(history - 1))
-    monthly = monthly_copies(shop)
-    sold = monthly.join(shop.books.select("isbn"), "isbn", "left_semi").select("isbn").distinct()
-    window = (monthly.where((F.col("month") >= F.lit(start)) & (F.col("month") <= F.lit(end)))
-              .groupBy("isbn").agg(F.collect_list("copies").alias("_c")))
-    padded = F.array_sort(F.concat(F.coalesce("_c", F.array().cast("array<bigint>")),
-                                   F.array_repeat(F.lit(0).cast("bigint"), F.lit(history) - F.size(F.coalesce("_c", F.array())))))
-    mid = history // 2
-    median = ((padded[mid - 1] + padded[mid]) / 2.0) if history % 2 == 0 else padded[mid].cast("double")
-    return (sold.join(window, "isbn", "left")
-            .select("isbn", F.greatest(median.cast("double"), F.lit(0.0)).alias("predicted_copies")))
+    monthly = (monthly_copies(shop).join(shop.books.select("isbn"), "isbn", "left_semi")
+               .withColumn("age", F.months_between(F.lit(end), "month").cast("int")))
+    sold = monthly.select("isbn").distinct()
+    past = monthly.where(F.col("age") >= 0).withColumn("weight", F.pow(F.lit(fade), F.col("age")))
+    oldest = past.agg(F.max("age").alias("m")).first()["m"]
+    half = sum(fade ** age for age in range((oldest or 0) + 1)) / 2
+    listed = past.groupBy("isbn").agg(F.array_sort(F.collect_list(F.struct("copies", "weight"))).alias("months"),
+                                      F.sum("weight").alias("heard"))
+    # Months without sales come first in the order of copies; then weights add up to half of the total.
+    start = F.struct((F.lit(2 * half) - F.col("heard")).alias("weight"), F.lit(0.0).alias("copies"))
+    median = F.aggregate("months", start, lambda found, month: F.struct(
+        (found["weight"] + month["weight"]).alias("weight"),
+        F.when(found["weight"] >= half, found["copies"]).otherwise(month["copies"].cast("double")).alias("copies")))
+    predicted = listed.select("isbn", median["copies"].alias("copies"))
+    return (sold.join(predicted, "isbn", "left")
+            .select("isbn", F.greatest(F.coalesce("copies", F.lit(0.0)), F.lit(0.0)).alias("predicted_copies")))
 
 
 def forecast_error(shop: Shop, last_month: str = "2024-10-01", year: int = 2024) -> DataFrame:
