@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,9 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
     Jobs run without an explicit output path write here, so the files land on
     storage every executor can reach.
     """
-    import uuid
-
     return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_output_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder of a job whose next run over the tables under `root` continues or replaces this one."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}-{hashlib.sha256(root.encode()).hexdigest()[:12]}"

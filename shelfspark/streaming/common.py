@@ -14,16 +14,19 @@ the jobs write every few batches so that reads do not grow with the stream's age
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.functions.ordering import max_before
+ROWS_PER_BLOCK = 500_000
 
-FILE_ORDER = "_file_order"
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """(file system, path) as Hadoop sees them, for a local path or any URI that Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -34,9 +37,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_tr
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    files, place = hadoop_path(spark, path)
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
     stream = reader.parquet(path)
     return stream.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
@@ -54,25 +58,23 @@ class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._complete: dict[str, set[int]] = {}
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
     def _batches(self, name: str) -> list[int]:
-        folder = f"{self.root}/{name}"
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
+        """The batches of `name` that were written completely, in order."""
+        files, folder = hadoop_path(self.spark, f"{self.root}/{name}")
+        if not files.exists(folder):
             return []
-        ids = []
-        for status in fs.listStatus(path):
-            name_part = status.getPath().getName()
-            if name_part.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                ids.append(int(name_part.split("=", 1)[1]))
-        return sorted(ids)
+        known = self._complete.setdefault(name, set())
+        found = {int(status.getPath().getName().split("=", 1)[1]) for status in files.listStatus(folder)
+                 if status.getPath().getName().startswith("batch_id=")}
+        # A complete batch stays complete, so only new ones are looked into.
+        known |= {batch for batch in found - known
+                  if files.exists(hadoop_path(self.spark, f"{self.root}/{name}/batch_id={batch}/_SUCCESS")[1])}
+        return sorted(known & found)
 
     def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """Every delta of `name` from batches before `before` (all when None), with batch_id."""
@@ -140,18 +142,21 @@ def split_late(batch: DataFrame, batch_id: int, state: BatchState) -> tuple[Data
     """
     # The recorded largest seq only grows, so the newest record holds it.
     before = state.newest("seq_max", SEQMAX_SCHEMA, batch_id).agg(F.max("seq_max").alias("m")).first()["m"]
-    files = sorted(r["_file"] for r in batch.select("_file").distinct().collect())
-    order = F.lit(0).cast("long")
-    for i, name in enumerate(files):
-        order = F.when(F.col("_file") == name, F.lit(i).cast("long")).otherwise(order)
-    ordered = batch.withColumn(FILE_ORDER, F.shiftleft(order, 40) + F.col("_row"))
-    flagged = max_before(ordered, FILE_ORDER, "seq", "_seen")
-    seen = F.greatest(F.col("_seen"), F.lit(before).cast("long")) if before is not None else F.col("_seen")
+    # Rows are read file by file, in order of file name and row. Files are cut into blocks; one row
+    # per block carries the largest seq of all blocks before it.
+    placed = batch.withColumn("_block", F.floor(F.col("_row") / ROWS_PER_BLOCK))
+    so_far = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (placed.groupBy("_file", "_block").agg(F.max("seq").alias("_top"))
+              .select("_file", "_block", F.max("_top").over(so_far).alias("_earlier")))
+    in_block = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = placed.withColumn("_inside", F.max("seq").over(in_block)).join(blocks, ["_file", "_block"])
+    seen = F.greatest("_inside", "_earlier", F.lit(before).cast("long"))
     flagged = flagged.withColumn("_late", F.coalesce(F.col("seq") <= seen, F.lit(False)))
     top = batch.agg(F.max("seq").alias("seq_max"))
     if before is not None:
         top = top.select(F.greatest("seq_max", F.lit(before).cast("long")).alias("seq_max"))
     state.write("seq_max", batch_id, top)
-    clean = flagged.where(~F.col("_late")).drop("_late", "_seen", FILE_ORDER, "_file", "_row")
-    late = flagged.where(F.col("_late")).drop("_late", "_seen", FILE_ORDER, "_file", "_row")
+    kept = [c for c in batch.columns if c not in ("_file", "_row")]
+    clean = flagged.where(~F.col("_late")).select(*kept)
+    late = flagged.where(F.col("_late")).select(*kept)
     return clean, late

@@ -96,8 +96,10 @@ def stream_access_audit(spark: SparkSession, log: str, shop: Shop, out: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         clean, _ = split_late(batch, batch_id, state)
-        view = _audited_batch(spark, shop, clean.persist(), state, batch_id, compact_every)
+        clean = clean.persist()
+        view = _audited_batch(spark, shop, clean, state, batch_id, compact_every)
         state.write("audit", batch_id, access.audit_access(view))
+        clean.unpersist()
         batch.unpersist()
 
     stream = file_stream(spark, log, SHOP_SCHEMAS["api_requests"], files_per_trigger)
@@ -118,7 +120,8 @@ def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         clean, _ = split_late(batch, batch_id, state)
-        view = _audited_batch(spark, shop, clean.persist(), state, batch_id, compact_every)
+        clean = clean.persist()
+        view = _audited_batch(spark, shop, clean, state, batch_id, compact_every)
         if batch_id == 0 or not state.read_all("carts", CART_STATE, batch_id).take(1):
             opening = shop.cart()
         else:
@@ -135,6 +138,7 @@ def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint
         if batch_id % compact_every == compact_every - 1:
             state.compact("carts", CART_STATE, ["user_id", "isbn"], batch_id)
         after.unpersist()
+        clean.unpersist()
         batch.unpersist()
 
     stream = file_stream(spark, log, SHOP_SCHEMAS["api_requests"], files_per_trigger)
