@@ -18,6 +18,16 @@ _PART = "_ord_part"
 _MID = "_ord_mid"
 
 
+def sorted_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Bring the rows of each `key` together in one partition, sorted by `key` and `order`, for a fold.
+
+    The exchange is on a hash of the key. For the key itself Spark may leave it out when the
+    rows come from a union of joins on that key, and the union loses that partitioning when
+    adaptive execution turns such a join into a broadcast.
+    """
+    return df.repartition(F.xxhash64(key)).sortWithinPartitions(key, order)
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 1,
                 offset: Column | None = None) -> DataFrame:
     """Add column `name` numbering the rows start, start+1, ... in `order`.

@@ -65,7 +65,10 @@ def audited_requests(shop: Shop, requests: DataFrame | None = None, routes: F.Co
               .when(F.col("_base") == "NO_TOKEN", F.col("_base"))
               .when(F.col("seq") > F.col("_revoked_after"), F.lit("REVOKED"))
               .otherwise(F.col("_base")))
-    return (main.join(revocations, "token", "left")
+    # Only protected calls with a token can be revoked; the others would all meet under one key.
+    revocable = F.col("required_role").isNotNull() & F.col("token").isNotNull() & (F.col("token") != "")
+    others = main.where(~F.coalesce(revocable, F.lit(False))).withColumn("_revoked_after", F.lit(None).cast("bigint"))
+    return (main.where(revocable).join(revocations, "token", "left").unionByName(others)
             .withColumn("status", status)
             .drop("_base", "_revoked_after"))
 

@@ -1,6 +1,9 @@
 """One runnable job per shop query: a function of (spark, root) with default parameters.
 
-`root` is the folder holding the shop's tables as `{name}.parquet`.
+`root` is the folder holding the shop's tables as `{name}.parquet`. Jobs that change
+tables write them, each under its own name, to the folder `out` (by default a new one
+under the shared checkpoint folder) and return their outcomes as written. For tables
+that only grow, the new rows are written.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from shelfspark.operators import catalog as cat
 from shelfspark.operators import checkout as checkout_ops
 from shelfspark.operators import customers, ingest, integrity, merge, payments, search_index, stock
 from shelfspark.operators import reports
-from shelfspark.session import job_output_dir
+from shelfspark.session import job_output_dir, lasting_output_dir
 from shelfspark.sources import requests, tables
 from shelfspark.sources.tables import Shop
+from shelfspark.sources.writes import append_rows, store
 
 
 def _shop(spark: SparkSession, root: str) -> Shop:
@@ -128,8 +132,9 @@ def export_catalog_json(spark: SparkSession, root: str) -> DataFrame:
 
 # Request log -----------------------------------------------------------------
 
-def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
-    return requests.parse_api_requests(_shop(spark, root))
+def parse_api_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = out or job_output_dir(spark, "parse_api_requests")
+    return requests.write_parsed_requests(_shop(spark, root), f"{out}/requests", f"{out}/quarantine")
 
 
 def audit_access(spark: SparkSession, root: str) -> DataFrame:
@@ -162,16 +167,22 @@ def open_cart_value(spark: SparkSession, root: str) -> DataFrame:
     return carts.open_cart_value(_shop(spark, root))
 
 
-def cart_add(spark: SparkSession, root: str) -> DataFrame:
-    return carts.cart_add(_shop(spark, root))
+def cart_add(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "cart_add")
+    outcomes = store(carts.cart_add(shop), out, "outcomes")
+    store(carts.carts_after_adds(shop, outcomes), out, "shopping_cart")
+    return outcomes
 
 
-def cart_remove(spark: SparkSession, root: str) -> DataFrame:
-    return carts.cart_remove(_shop(spark, root))
+def cart_remove(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "cart_remove")
+    outcomes = store(carts.cart_remove(shop), out, "outcomes")
+    store(carts.cart_after_removals(shop, outcomes), out, "shopping_cart")
+    return outcomes
 
 
-def cart_clear(spark: SparkSession, root: str) -> DataFrame:
-    return carts.cart_clear(_shop(spark, root))
+def cart_clear(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return store(carts.cart_clear(_shop(spark, root)), out or job_output_dir(spark, "cart_clear"), "shopping_cart")
 
 
 def carts_from_events(spark: SparkSession, root: str) -> DataFrame:
@@ -190,9 +201,11 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
     return customers.lookup_users(_shop(spark, root))
 
 
-def apply_logouts(spark: SparkSession, root: str) -> DataFrame:
-    revoked, _ = customers.apply_logouts(_shop(spark, root))
-    return revoked
+def apply_logouts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "apply_logouts")
+    revoked, cart = customers.apply_logouts(shop)
+    store(cart, out, "shopping_cart")
+    return store(revoked, out, "revoked_tokens")
 
 
 # Integrity ---------------------------------------------------------------------
@@ -209,9 +222,12 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_references(_shop(spark, root))
 
 
-def delete_users(spark: SparkSession, root: str) -> DataFrame:
-    outcomes, _, _ = integrity.delete_users(_shop(spark, root))
-    return outcomes
+def delete_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "delete_users")
+    outcomes, users, profiles = integrity.delete_users(shop)
+    store(users, out, "users")
+    store(profiles, out, "customer_profiles")
+    return store(outcomes, out, "outcomes")
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -232,8 +248,11 @@ def stock_closing_balances(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_closing_balances(_shop(spark, root))
 
 
-def reorders_from_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return stock.reorders_from_ledger(_shop(spark, root))
+def reorders_from_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "reorders_from_ledger")
+    orders = store(stock.reorders_from_ledger(shop), out, "outcomes")
+    append_rows(orders, out, "publisher_orders")
+    return orders
 
 
 def reorder_worklist(spark: SparkSession, root: str) -> DataFrame:
@@ -244,12 +263,22 @@ def restock_lead_times(spark: SparkSession, root: str) -> DataFrame:
     return stock.restock_lead_times(_shop(spark, root))
 
 
-def adjust_stock(spark: SparkSession, root: str) -> DataFrame:
-    return stock.adjust_stock(_shop(spark, root))
+def adjust_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "adjust_stock")
+    outcomes = store(stock.adjust_stock_outcomes(stock.stock_corrections(shop), shop.books), out, "outcomes")
+    books, orders = stock.adjust_stock_tables(shop, outcomes)
+    store(books, out, "books")
+    append_rows(orders, out, "publisher_orders")
+    return outcomes.select(*stock.ADJUST_COLUMNS)
 
 
-def confirm_orders(spark: SparkSession, root: str) -> DataFrame:
-    return stock.confirm_orders(_shop(spark, root))
+def confirm_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "confirm_orders")
+    outcomes = store(stock.confirm_orders(shop), out, "outcomes")
+    orders, books = stock.confirm_orders_tables(shop, outcomes)
+    store(orders, out, "publisher_orders")
+    store(books, out, "books")
+    return outcomes
 
 
 # Analytics ---------------------------------------------------------------------
@@ -294,42 +323,72 @@ def normalize_books(spark: SparkSession, root: str) -> DataFrame:
     return ingest.normalize_books(_shop(spark, root)).select(*ingest.NORMALIZED_COLUMNS)
 
 
-def resolve_publishers(spark: SparkSession, root: str) -> DataFrame:
-    resolved, _ = ingest.resolve_publishers(_shop(spark, root))
-    return resolved
+def resolve_publishers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "resolve_publishers")
+    resolved, created = ingest.resolve_publishers(shop)
+    append_rows(created, out, "publishers")
+    return store(resolved, out, "outcomes")
 
 
-def resolve_authors(spark: SparkSession, root: str) -> DataFrame:
-    resolved, _ = ingest.resolve_authors(_shop(spark, root))
-    return resolved
+def resolve_authors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "resolve_authors")
+    resolved, created = ingest.resolve_authors(shop)
+    append_rows(created, out, "authors")
+    return store(resolved, out, "outcomes")
 
 
-def ingest_books(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_books(_shop(spark, root))["outcomes"]
+def ingest_books(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "ingest_books")
+    made = ingest.ingest_books(shop)
+    for name in ("books", "publishers", "authors", "book_authors"):
+        append_rows(made[name], out, name)
+    store(made["quarantine"], out, "quarantine")
+    return store(made["outcomes"], out, "outcomes")
 
 
-def register_customers(spark: SparkSession, root: str) -> DataFrame:
-    return customers.register_customers(_shop(spark, root))["outcomes"]
+def register_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "register_customers")
+    made = customers.register_customers(shop)
+    for name in ("users", "customer_profiles"):
+        append_rows(made[name], out, name)
+    return store(made["outcomes"], out, "outcomes")
 
 
-def update_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return customers.update_profiles(_shop(spark, root))["outcomes"]
+def update_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "update_profiles")
+    made = customers.update_profiles(shop)
+    for name in ("users", "customer_profiles"):
+        store(made[name], out, name)
+    return store(made["outcomes"], out, "outcomes")
 
 
-def checkout(spark: SparkSession, root: str) -> DataFrame:
-    return checkout_ops.checkout(_shop(spark, root))["outcomes"]
+def checkout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "checkout")
+    made = checkout_ops.checkout(shop)
+    for name in ("sale_headers", "sale_items", "publisher_orders"):
+        append_rows(made[name], out, name)
+    for name in ("books", "shopping_cart"):
+        store(made[name], out, name)
+    return store(made["outcomes"], out, "outcomes")
 
 
-def publish_admin_reports(spark: SparkSession, root: str) -> DataFrame:
-    return reports.publish_admin_reports(_shop(spark, root), job_output_dir(spark, "admin_reports"))
+def publish_admin_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The folder is a lasting one, so publishing a date again replaces its reports."""
+    return reports.publish_admin_reports(_shop(spark, root), out or lasting_output_dir(spark, "admin_reports", root))
 
 
 def cart_views(spark: SparkSession, root: str) -> DataFrame:
     return carts.cart_views(_shop(spark, root))
 
 
-def merge_admin_changes(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_admin_changes(_shop(spark, root))["books"]
+def merge_admin_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "merge_admin_changes")
+    made = merge.merge_admin_changes(shop)
+    for name in ("publishers", "authors", "book_authors"):
+        append_rows(made[name], out, name)
+    for name in ("publisher_orders", "corrections", "confirmations", "ingest"):
+        store(made[name], out, name)
+    return store(made["books"], out, "books")
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:

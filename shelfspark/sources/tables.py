@@ -65,7 +65,10 @@ class Shop:
 
 
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail when the stored file lacks a declared column or stores another type."""
+    """Fail when the stored file has other columns than declared, or another type.
+
+    The month column that typed copies of sales are partitioned by is the only extra one allowed.
+    """
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in SHOP_SCHEMAS[name].fields:
         if field.name not in stored:
@@ -73,6 +76,9 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         if stored[field.name] != field.dataType:
             raise SchemaMismatch(f"{name}.{field.name}: stored {stored[field.name].simpleString()}, "
                                  f"declared {field.dataType.simpleString()}")
+    extra = set(stored) - set(SHOP_SCHEMAS[name].fieldNames()) - ({"sale_month"} if name == "sale_headers" else set())
+    if extra:
+        raise SchemaMismatch(f"{name}: undeclared columns {sorted(extra)} in {path}")
 
 
 def load_shop_tables(spark: SparkSession, root: str, out: str | None = None,

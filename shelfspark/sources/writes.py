@@ -1,6 +1,6 @@
 """Appending rows to the shop's tables and writing tables out.
 
-Parquet tables cannot be updated in place, so a job returns new rows or whole
+Parquet tables cannot be updated in place, so a job makes new rows or whole
 new tables and these helpers write them to a new folder. Sales are written
 partitioned by month so that date-range reports read only the months they need.
 """
@@ -18,17 +18,29 @@ PARTITIONS = {
 }
 
 
-def append_rows(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The table with `rows` added, columns in declared order and types."""
-    schema = SHOP_SCHEMAS[name]
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return table.select(*schema.fieldNames()).unionByName(typed)
+def store(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write a job's result or a table's new state to `{out}/{name}` and return it as stored."""
+    path = f"{out.rstrip('/')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def append_rows(rows: DataFrame, out: str, name: str) -> DataFrame:
+    """Write rows that a job adds to a shop table, in the table's declared columns and types.
+
+    Only the new rows are written, to `{out}/{name}`: their files join those of the table,
+    which is never copied.
+    """
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SHOP_SCHEMAS[name].fields])
+    return store(typed, out, name)
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write a shop table as Parquet; sales get a month partition column for pruning."""
     if name in PARTITIONS:
         column, value = PARTITIONS[name]
-        df.withColumn(column, value()).write.mode("overwrite").partitionBy(column).parquet(path)
+        # A few tasks per month write its files, instead of every task one file for every month.
+        dated = df.withColumn(column, value()).repartition(column, F.pmod(F.xxhash64(*df.columns), F.lit(4)))
+        dated.write.mode("overwrite").partitionBy(column).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)

@@ -6,12 +6,12 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from conftest import make_shop
 from pyspark.sql import functions as F
 
 from shelfspark.functions.ordering import max_before, number_rows
 from shelfspark.functions.patterns import contains_pattern, contains_pattern_col, like_body
 from shelfspark.operators import access, carts, catalog, customers, payments, reports, stock
+from shelfspark.testing import make_shop
 
 TS = dt.datetime(2025, 6, 10, 12, 0, 0)
 
@@ -177,7 +177,7 @@ def test_cart_add_checks_only_the_added_amount(spark):
     assert got == {1: ("OK", None), 2: ("OK", None), 3: ("INSUFFICIENT_STOCK", 5), 4: ("INVALID_QUANTITY", None),
                    5: ("NOT_FOUND", None), 6: ("MISSING_ISBN", None), 7: ("INVALID_QUANTITY", None),
                    8: ("BAD_BODY", None)}
-    assert [(r.isbn, r.quantity) for r in carts.carts_after_adds(shop).collect()] == [("X", 8)]
+    assert [(r.isbn, r.quantity) for r in carts.carts_after_adds(shop, carts.cart_add(shop)).collect()] == [("X", 8)]
 
 
 def test_cart_replay_resets(spark):
@@ -224,7 +224,8 @@ def test_confirmation_once(spark):
     shop = make_shop(spark, api_requests=reqs,
                      books=_books(("X", "T", 1, None, Decimal("1.00"), "Art", None, 10)),
                      publisher_orders=[(7, "X", 50, TS, "Pending", None)])
-    outcomes, orders, books = stock.confirm_orders_tables(shop)
+    outcomes = stock.confirm_orders(shop)
+    orders, books = stock.confirm_orders_tables(shop, outcomes)
     assert {r.seq: r.status for r in outcomes.collect()} == {1: "OK", 2: "NOT_PENDING", 3: "NOT_PENDING"}
     assert books.collect()[0].quantity_in_stock == 50
     assert orders.collect()[0].status == "Confirmed"
