@@ -427,6 +427,30 @@ FROM users WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 """
 
 
+def customer_retention(shop: Shop) -> DataFrame:
+    """Per month of first purchase and months since: customers of the cohort, those who bought, and their spending."""
+    month = F.trunc(F.to_date("sale_date"), "month")
+    monthly = (shop.sale_headers.where(F.col("user_id").isNotNull()).groupBy("user_id", month.alias("month"))
+               .agg(F.sum("total_price").alias("revenue")))
+    cohorts = monthly.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int")
+    active = (monthly.join(cohorts, "user_id").groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_size", "active", "revenue")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH s AS (SELECT user_id, date_trunc('month', sale_date)::DATE AS month, total_price FROM sale_headers
+           WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM s GROUP BY user_id)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since,
+       (SELECT COUNT(*) FROM c d WHERE d.cohort_month = c.cohort_month)::BIGINT AS cohort_size,
+       COUNT(DISTINCT user_id)::BIGINT AS active, SUM(total_price)::DECIMAL(20,2) AS revenue
+FROM s JOIN c USING (user_id) GROUP BY 1, 2
+"""
+
+
 def admin_reports(shop: Shop, as_of: str | dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The admin report pages for one reference date, by report name."""
     return {

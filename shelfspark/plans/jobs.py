@@ -14,10 +14,10 @@ from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import checkout as checkout_ops
-from shelfspark.operators import customers, ingest, integrity, merge, payments, search_index, stock
+from shelfspark.operators import customers, ingest, integrity, merge, names, payments, recommend, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir, lasting_output_dir
-from shelfspark.sources import requests, tables
+from shelfspark.sources import redact, requests, tables
 from shelfspark.sources.tables import Shop
 from shelfspark.sources.writes import append_rows, store
 
@@ -393,3 +393,24 @@ def merge_admin_changes(spark: SparkSession, root: str, out: str | None = None)
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return analytics.forecast_error(_shop(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_retention(_shop(spark, root))
+
+
+def recommend_books(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_books(_shop(spark, root))
+
+
+def merge_duplicate_names(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, out = _shop(spark, root), out or job_output_dir(spark, "merge_duplicate_names")
+    made = names.merge_duplicate_names(shop)
+    for name in ("publishers", "authors", "books", "book_authors"):
+        store(made[name], out, name)
+    return store(made["outcomes"], out, "outcomes")
+
+
+def redact_request_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    redacted = redact.redact_request_log(_shop(spark, root).table("api_requests"))
+    return store(redacted, out or job_output_dir(spark, "redact_request_log"), "api_requests")

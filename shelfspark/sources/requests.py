@@ -81,6 +81,18 @@ def route_parts(method: Column, path: Column) -> tuple[Column, Column]:
     return F.concat(method, F.lit(" "), templated), key
 
 
+def typed_fields() -> Column:
+    """The field map of a request's body by its content type; NULL when the body cannot be read."""
+    ctype = F.coalesce(F.col("content_type"), F.lit(""))
+    return (F.when(ctype.startswith(JSON_TYPE), json_fields(F.col("body")))
+            .when(ctype.startswith(FORM_TYPE), form_fields(F.col("body"))))
+
+
+def body_status(fields: Column) -> Column:
+    return (F.when(F.col("body").isNull(), F.lit("NO_BODY")).when(fields.isNull(), F.lit("BAD_BODY"))
+            .otherwise(F.lit("OK")))
+
+
 def parse_api_requests(shop: Shop | None, requests: DataFrame | None = None) -> DataFrame:
     """One typed row per distinct seq: route, path key, caller, body status and field map.
 
@@ -89,14 +101,9 @@ def parse_api_requests(shop: Shop | None, requests: DataFrame | None = None) ->
     """
     requests = shop.requests() if requests is None else requests
     route, key = route_parts(F.col("method"), F.col("path"))
-    ctype = F.coalesce(F.col("content_type"), F.lit(""))
-    fields = (F.when(ctype.startswith(JSON_TYPE), json_fields(F.col("body")))
-              .when(ctype.startswith(FORM_TYPE), form_fields(F.col("body"))))
     parsed = requests.select("seq", "ts", route.alias("route"), key.alias("path_key"),
-                             F.col("claim_user_id").alias("user_id"), "body", fields.alias("_fields"))
-    status = (F.when(F.col("body").isNull(), F.lit("NO_BODY"))
-              .when(F.col("_fields").isNull(), F.lit("BAD_BODY"))
-              .otherwise(F.lit("OK")))
+                             F.col("claim_user_id").alias("user_id"), "body", typed_fields().alias("_fields"))
+    status = body_status(F.col("_fields"))
     return parsed.select("seq", "ts", "route", "path_key", "user_id", status.alias("body_status"),
                          F.when(status == "OK", F.col("_fields")).alias("fields"))
 
