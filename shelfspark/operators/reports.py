@@ -221,8 +221,7 @@ def order_history(shop: Shop, user_id: int | None = None) -> DataFrame:
     if user_id is not None:
         headers = headers.where(F.col("user_id") == user_id)
     headers = headers.select("sale_id", "user_id", "sale_date", "total_price")
-    lines = shop.sale_items.join(headers.select("sale_id"), "sale_id", "left_semi").dropDuplicates(["sale_id", "isbn"])
-    return (lines.join(headers, "sale_id")
+    return (shop.sale_items.join(headers, "sale_id").dropDuplicates(["sale_id", "isbn"])
             .join(shop.books.select("isbn", F.col("title").alias("book_name")), "isbn")
             .select("user_id", F.col("sale_id").alias("order_no"), F.col("sale_date").alias("order_date"),
                     "total_price", "isbn", "book_name", "quantity", "price")
@@ -415,10 +414,11 @@ WHERE l.lines_total IS NULL OR l.lines_total <> h.total_price
 
 def duplicate_emails(shop: Shop) -> DataFrame:
     """Email addresses (compared lower-cased) held by two or more accounts, with their ids."""
-    users = shop.users.where(F.col("email").isNotNull())
-    return (users.groupBy(F.lower("email").alias("email_key"))
-            .agg(F.count(F.lit(1)).alias("accounts"), F.sort_array(F.collect_list("user_id")).alias("user_ids"))
-            .where(F.col("accounts") >= 2))
+    users = shop.users.where(F.col("email").isNotNull()).select("user_id", F.lower("email").alias("email_key"))
+    # Most addresses are held once: count first, and list ids only for the others.
+    repeated = users.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
+    return (users.join(repeated, "email_key").groupBy("email_key", "accounts")
+            .agg(F.sort_array(F.collect_list("user_id")).alias("user_ids")))
 
 
 DUPLICATE_EMAILS_SQL = """

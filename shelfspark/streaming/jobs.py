@@ -127,6 +127,9 @@ def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint
         else:
             opening = state.latest("carts", CART_STATE, ["user_id", "isbn"], batch_id) \
                 .where(~F.col("deleted")).drop("deleted")
+            # Only carts of users with calls in this batch can change.
+            callers = clean.select(F.col("claim_user_id").alias("user_id")).distinct()
+            opening = opening.join(callers, "user_id", "left_semi").select(*SHOP_SCHEMAS["shopping_cart"].fieldNames())
         view = view.with_tables(shopping_cart=opening)
         after = carts.carts_from_events(view).persist()
         touched = (opening.select("user_id", "isbn").unionByName(after.select("user_id", "isbn")).distinct())
