@@ -9,23 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def unused(name: str, columns: Sequence[str]) -> str:
+    """A column name starting like `name` that none of the columns has."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], fields: str, start: Callable[[], Callable],
                 keep: Sequence[str] | None = None) -> DataFrame:
     """Append the columns `fields` (a DDL string), computed batch by batch from the columns `inputs`.
 
     `start()` runs once per task and returns a function that takes one Arrow array per
-    input and returns one sequence or Arrow array per new column; a mask under the key
-    "keep" is not needed because callers filter the result. `keep` names the input
-    columns to carry along (default: all). Carried columns that share a name with a new
+    input and returns one sequence or Arrow array per new column. `keep` names the input columns to
+    carry along (default: all). Carried columns that share a name with a new
     one are replaced, so extra columns of the input can never collide with the results.
     """
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added.fields}
     carried = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
-    source = df.select(*[df[c] for c in carried],
-                       *[df[c].alias(f"_input_{i}") for i, c in enumerate(inputs) if c not in carried])
-    places = [carried.index(c) if c in carried else source.columns.index(f"_input_{i}")
-              for i, c in enumerate(inputs)]
+    others = [c for c in inputs if c not in carried]
+    source = df.select(*[df[c] for c in carried], *[df[c].alias(unused(f"_{c}", df.columns)) for c in others])
+    places = [carried.index(c) if c in carried else len(carried) + others.index(c) for c in inputs]
     schema = StructType([*source.select(*carried).schema.fields, *added.fields])
     width, names = len(carried), [*carried, *added.names]
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import add_columns
+from shelfspark.llm.batches import add_columns, unused
 from shelfspark.llm.skew import spread_join
 from shelfspark.session import checkpoint_dir
 
@@ -137,18 +137,19 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     suspects = _suspects(docs, key, text, shortest, size, bits.ravel()).checkpoint()
     repeated = (suspects.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last"))
                 .where("first < last").select("line", "first"))
+    owner, lost = unused("_owner", docs.columns), unused("_lost", docs.columns)
     dropped = (spread_join(suspects, repeated, "line", by="key").where("key > first")
-               .groupBy(F.col("key").alias("_key")).agg(F.collect_set("line").alias("_dropped")))
+               .groupBy(F.col("key").alias(owner)).agg(F.collect_set("line").alias(lost)))
 
     def start():
         def run(texts: pa.Array, drops: pa.Array) -> list:
             kept, before, gone = [], [], []
-            for value, lost in zip(texts.to_pylist(), drops.to_pylist(), strict=True):
+            for value, gone_lines in zip(texts.to_pylist(), drops.to_pylist(), strict=True):
                 n = left = 1 + (value or "").count("\n")
-                if lost:
-                    lost = set(lost)
+                if gone_lines:
+                    gone_lines = set(gone_lines)
                     stay = [line for line, k in zip(value.split("\n"), line_keys(value, shortest), strict=True)
-                            if k is None or digest(k) not in lost]
+                            if k is None or digest(k) not in gone_lines]
                     value, left = "\n".join(stay), len(stay)
                 kept.append(value)
                 before.append(n)
@@ -157,6 +158,6 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
         return run
 
-    joined = docs.join(dropped, docs[key].cast("bigint") == dropped["_key"], "left")
-    return add_columns(joined, [text, "_dropped"], f"`{text}` string, n_lines bigint, n_dropped bigint", start,
-                       keep=[c for c in docs.columns])
+    joined = docs.join(dropped, docs[key].cast("bigint") == dropped[owner], "left")
+    return add_columns(joined, [text, lost], f"`{text}` string, n_lines bigint, n_dropped bigint", start,
+                       keep=docs.columns)

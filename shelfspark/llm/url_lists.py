@@ -50,7 +50,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     """
     added = {"verdict", "list_name", "entry"}
     own = [c for c in captures.columns if c.lower() not in added]
-    placed = captures.select(*own, host_of(url).alias("_host"), F.regexp_extract(url, SECTION, 1).alias("_section"))
+    placed = captures.select(F.struct(*own).alias("row"), F.col(fetched).cast("date").alias("_day"), F.col(url).alias("_url"),
+                             host_of(url).alias("_host"), F.regexp_extract(url, SECTION, 1).alias("_section"))
     placed = placed.withColumn("_site", F.concat_ws("/", "_host", F.lower("_section")))
 
     # Every domain that a site lies under, and the site itself. Sites repeat, so they are made distinct first.
@@ -65,10 +66,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
                   F.col("entry").alias("entry"), p["since"].alias("since"), p["until"].alias("until"))).alias("periods"))
               .groupBy("_site").agg(F.flatten(F.collect_list("periods")).alias("_periods")))
 
-    day = F.col(fetched).cast("date")
+    day = F.col("_day")
     active = F.filter("_periods", lambda p: (p["since"] <= day) & (p["until"].isNull() | (day < p["until"])))
-    judged = spread_join(placed, listed, "_site", by=url, how="left").withColumn("_best", F.array_max(active))
+    judged = spread_join(placed, listed, "_site", by="_url", how="left").withColumn("_best", F.array_max(active))
     verdict = (F.when(F.col("_host") == "", "invalid").when(F.col("_best.rank") == 2, "block")
                .when(F.col("_best.rank") == 1, "allow").otherwise("unlisted"))
-    return judged.select(*own, verdict.alias("verdict"), F.col("_best.list_name").alias("list_name"),
+    return judged.select("row.*", verdict.alias("verdict"), F.col("_best.list_name").alias("list_name"),
                          F.col("_best.entry").alias("entry"))

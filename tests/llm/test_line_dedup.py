@@ -40,8 +40,8 @@ def test_against_a_plain_count(spark, seed):
 
 def test_odd_rows(spark):
     line = "the very same line"
-    docs = spark.createDataFrame([(1, line, 7), (1, line, 7), (2, line, 8), (None, line, 9)],
-                                 "doc_id long, text string, n_lines long")
+    docs = spark.createDataFrame([(1, line, 7, 0), (1, line, 7, 0), (2, line, 8, 0), (None, line, 9, 0)],
+                                 "doc_id long, text string, n_lines long, _owner long")
     rows = sorted((row["doc_id"] or 0, row["text"], row["n_lines"], row["n_dropped"]) for row in
                   drop_repeated_lines(docs).collect())
     # Copies of document 1 are one holder; the row without an id keeps its text.
