@@ -18,13 +18,14 @@ def unused(name: str, columns: Sequence[str]) -> str:
 
 
 def add_columns(df: DataFrame, inputs: Sequence[str], fields: str, start: Callable[[], Callable],
-                keep: Sequence[str] | None = None) -> DataFrame:
+                keep: Sequence[str] | None = None, at_once: int = 2000) -> DataFrame:
     """Append the columns `fields` (a DDL string), computed batch by batch from the columns `inputs`.
 
     `start()` runs once per task and returns a function that takes one Arrow array per
     input and returns one sequence or Arrow array per new column. `keep` names the input columns to
     carry along (default: all). Carried columns that share a name with a new
-    one are replaced, so extra columns of the input can never collide with the results.
+    one are replaced, so extra columns of the input can never collide with the results. The function gets at
+    most `at_once` rows, which bounds the memory of a Python worker.
     """
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added.fields}
@@ -40,7 +41,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], fields: str, start: Callab
 
         types = [to_arrow_type(f.dataType) for f in added.fields]
         compute = start()
-        for batch in batches:
+        for batch in (whole.slice(i, at_once) for whole in batches for i in range(0, whole.num_rows, at_once)):
             made = compute(*[batch.column(i) for i in places])
             made = [m if isinstance(m, pa.Array) else pa.array(m, t) for m, t in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *made], names=names)

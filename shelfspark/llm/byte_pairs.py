@@ -33,6 +33,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # crosses the border of such a piece, so each distinct piece needs to be split once.
 PIECE = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 NONE = np.iinfo(np.int32).max
+# Texts whose words are merged together: the more, the fewer times the merges are replayed.
+TEXTS = 10_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -238,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
         return run
 
-    return add_columns(docs, [text], "token_ids array<int>, n_tokens bigint", start)
+    return add_columns(docs, [text], "token_ids array<int>, n_tokens bigint", start, at_once=TEXTS)
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:
@@ -274,4 +276,5 @@ def round_trip_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", te
 
         return run
 
-    return add_columns(docs, [text], "n_tokens bigint, ids_sha256 string, decoded_sha256 string", start, keep=[key])
+    return add_columns(docs, [text], "n_tokens bigint, ids_sha256 string, decoded_sha256 string", start, keep=[key],
+                       at_once=TEXTS)

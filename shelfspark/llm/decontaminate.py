@@ -124,7 +124,8 @@ def _add_matches(docs: DataFrame, text: str, phrases: Phrases, slack: int, first
         return run
 
     return add_columns(docs, [text, *([] if first else MATCHES)],
-                       "n_words bigint, hit_words array<int>, items array<bigint>, near_items array<bigint>", start, keep)
+                       "n_words bigint, hit_words array<int>, items array<bigint>, near_items array<bigint>", start, keep,
+                       at_once=10_000)
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",

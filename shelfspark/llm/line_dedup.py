@@ -94,7 +94,7 @@ def _suspects(docs: DataFrame, key: str, text: str, shortest: int, size: int, bi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = shared.value
-        for batch in batches:
+        for batch in (whole.slice(i, 2000) for whole in batches for i in range(0, whole.num_rows, 2000)):
             rows, lines = [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
                 found = set(line_keys(value, shortest)) - {None} if value else ()
