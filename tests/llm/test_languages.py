@@ -18,6 +18,9 @@ def test_codewords_differ_in_many_bits():
         code = languages.codewords(count)
         assert min((a != b).sum() for i, a in enumerate(code) for b in code[:i]) * 3 >= code.shape[1]
         assert (np.abs(code.sum(axis=0)) < count).all()
+    code = languages.codewords(3000).astype(np.float32)
+    same = code @ code.T - 2 * code.shape[1] * np.eye(3000)
+    assert code.shape[1] <= 512 and (code.shape[1] - same.max()) / 2 * 3 >= code.shape[1]
 
 
 def test_held_out_texts(spark):
@@ -39,6 +42,42 @@ def test_held_out_texts(spark):
     assert languages.identify(odd.limit(0), model).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    rng = random.Random(4)
+    syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(5 * 90)]
+    made_up = {f"l{i:02}": syllables[5 * i:5 * i + 5] for i in range(90)}
+
+    def rows(times, first):
+        names = [name for i, name in enumerate(made_up) for _ in range(times if i < 70 else 3)]
+        return [(None if i % 9 == 0 else first + i // 2, " ".join(rng.choices(made_up[name], k=40)), name) for i, name in enumerate(names)]
+
+    schema = "doc_id long, text string, lang string"
+    model = languages.train(spark.createDataFrame(rows(12, 0), schema), most_texts=600)
+    assert model.languages == sorted(made_up)
+    found = languages.identify(spark.createDataFrame(rows(3, 5000), schema), model).collect()
+    assert np.mean([row["lang_pred"] == row["lang"] for row in found]) > 0.98
+    assert np.mean([row["ambiguous"] for row in found]) < 0.02
+
+
+def test_languages_share_the_texts_to_learn_from():
+    assert languages.fair_share([1000] * 4, 250, 15_000) == 250
+    assert languages.fair_share([1000] * 50 + [10] * 100, 250, 11_000) == 200
+    assert languages.fair_share([5] * 30, 250, 20) == 1
+
+
+def test_many_rows_are_fitted_like_few(monkeypatch):
+    rng = np.random.default_rng(2)
+    monkeypatch.setattr(languages, "FEATURES", 64)
+    x = rng.random((60, 64), np.float32)
+    rows = [(np.arange(64, dtype=np.int16).tobytes(), row.tobytes()) for row in x]
+    target = np.sign(rng.random((60, 3), np.float32) - 0.5)
+    few, _ = languages.fit(rows, target)
+    many, _ = languages.fit(rows * 2, np.tile(target, (2, 1)))
+    doubled = np.linalg.solve(2 * x.T @ x + 0.02 * np.eye(64), 2 * x.T @ target)
+    assert np.allclose(few, np.linalg.solve(x.T @ x + 0.02 * np.eye(64), x.T @ target), atol=0.02)
+    assert np.allclose(many, doubled, atol=0.02)
+
+
 def test_a_text_between_two_languages_is_ambiguous():
     model = languages.LanguageModel(["aa", "bb"], languages.codewords(2), np.zeros((languages.FEATURES, 4), np.float32),
                                     np.full(4, 0.25))
