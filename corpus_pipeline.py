@@ -18,8 +18,14 @@ from shelfspark.session import checkpoint_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised, and write it into `lang`."""
-    found = languages.identify(docs, languages.train(docs))
+    """Keep the documents whose language is recognised, and write it into `lang`.
+
+    Without any labelled text no language can be recognised. Then all texts with a letter stay, with `lang` as it is.
+    """
+    model = languages.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model)
     return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -40,6 +40,13 @@ def test_stages(spark, tmp_path):
     assert {row["doc_id"]: row["decoded"] for row in decoded.collect()} == clean
 
 
+def test_a_corpus_without_languages_keeps_its_texts(spark):
+    rows = [(1, "some text", None, "s", 9), (2, "", None, "s", 0), (3, "12 ²½ !?", None, "s", 8), (4, None, "en", "s", 0),
+            (5, "\n名", None, "s", 2)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4]]
+
+
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_on_the_shared_tables(spark, data_dir, name):
     assert 0 < corpus_pipeline.run(spark, os.path.join(data_dir, name)).count() <= 200
