@@ -2,8 +2,8 @@
 
 List entries are dated: an entry is put on a list, may change and may be taken off again.
 They become validity periods, and every capture is judged by the entries that were active
-when it was fetched. An entry names a domain (with all its subdomains) or the first section
-of a site, such as example.com/blog.
+when it was fetched. An entry names a domain (with all its subdomains) or a path there with
+all that lies below it, such as example.com/blog or example.com/blog/2024.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.skew import spread_join
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-SECTION = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^/?#]+)"
+PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)"
 
 
 def host_of(url: str) -> Column:
@@ -51,15 +51,22 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
     added = {"verdict", "list_name", "entry"}
     own = [c for c in captures.columns if c.lower() not in added]
     placed = captures.select(F.struct(*own).alias("row"), F.col(fetched).cast("date").alias("_day"), F.col(url).alias("_url"),
-                             host_of(url).alias("_host"), F.regexp_extract(url, SECTION, 1).alias("_section"))
-    placed = placed.withColumn("_site", F.concat_ws("/", "_host", F.lower("_section")))
+                             host_of(url).alias("_host"), F.lower(F.regexp_extract(url, PATH, 1)).alias("_path"))
+    # A site is a host with as much of the path as the deepest entry has.
+    deepest = entries.agg(F.greatest(F.max(F.size(F.split("entry", "/"))), F.lit(1)).alias("_deepest"))
+    sections = F.filter(F.split("_path", "/"), lambda section: section != "")
+    placed = (placed.crossJoin(F.broadcast(deepest))
+              .withColumn("_site", F.concat_ws("/", "_host", F.slice(sections, F.lit(1), F.col("_deepest") - 1))))
 
-    # Every domain that a site lies under, and the site itself. Sites repeat, so they are made distinct first.
-    labels = F.split("_host", r"\.")
+    # Every start of the path, under every domain that the host lies in. Sites repeat, so they are made distinct first.
+    parts = F.split("_site", "/")
+    labels = F.split(parts[0], r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    sites = placed.select("_site", "_host").where("_host <> ''").distinct()
-    names = sites.select("_site", F.explode(F.array_union(domains, F.array("_site"))).alias("entry"))
+    sites = placed.where("_host <> ''").select("_site").distinct()
+    names = (sites.select("_site", parts.alias("_parts"), F.explode(domains).alias("_domain"))
+             .select("_site", F.explode(F.transform(F.sequence(F.lit(1), F.size("_parts")), lambda n: F.concat_ws(
+                 "/", "_domain", F.slice("_parts", F.lit(2), n - 1)))).alias("entry")))
     listed = (spread_join(names, active_periods(entries), "entry", by="_site")
               .select("_site", F.transform("periods", lambda p: F.struct(
                   F.length("entry").alias("length"), p["rank"].alias("rank"), p["list_name"].alias("list_name"),
