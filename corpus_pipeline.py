@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm import byte_pairs, decontaminate, jobs, languages, line_dedup, simhash
+from shelfspark.llm.batches import unused
+from shelfspark.llm.skew import spread_join
 from shelfspark.session import checkpoint_dir
 
 
@@ -36,10 +38,22 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null; of rows with the
+    same id one stays, and one without an id only if its whole group has none. The numbered rows
+    are written to a new folder under spark.checkpoint.dir, because numbers given anew could differ.
+    """
+    row = unused("_row", docs.columns)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(numbered, key=row).select(F.col(row).alias("row"), F.col("component_id").alias("group"))
+    members = groups.join(numbered.select(F.col(row).alias("row"), "doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = members.groupBy("group").agg(F.min_by("row", order).alias("kept"), F.count("row").alias("rows")).where("rows > 1")
+    copies = spread_join(groups, kept, "group", by="row").where("row <> kept").select(F.col("row").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

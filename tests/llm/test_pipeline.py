@@ -47,6 +47,17 @@ def test_a_corpus_without_languages_keeps_its_texts(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[4]]
 
 
+def test_copies_are_decided_row_by_row(spark):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(50)) for _ in range(4))
+    rows = [(7, a), (7, a), (2, b), (9, b), (9, c), (None, d), (None, d), (None, c), (3, a)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(row["doc_id"], row["text"]) for row in kept.collect()} == {(3, a), (2, b), (9, c), (None, d)}
+    assert kept.count() == 4
+
+
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_on_the_shared_tables(spark, data_dir, name):
     assert 0 < corpus_pipeline.run(spark, os.path.join(data_dir, name)).count() <= 200
