@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm import byte_pairs, decontaminate, languages, line_dedup, nearest, personal_data, quality, simhash
+from shelfspark.llm import (
+    byte_pairs,
+    decontaminate,
+    languages,
+    line_dedup,
+    manifest,
+    nearest,
+    personal_data,
+    quality,
+    simhash,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +87,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
                         F.size("items").cast("bigint").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"),
                         (F.size("hit_words") > 0).alias("contaminated"),
                         F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, and what each proof says when line breaks have been lost from half of the texts."""
+    docs = table(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.replace("text", F.lit("\n"), F.lit("")) if name == "text" else F.col(name) for name in columns]
+    tampered = F.when(fold(2) == 0, manifest.row_hash(changed))
+    rows = manifest.build(docs, columns, keep={"tampered": tampered})
+    folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("steps"))
+    return (rows.withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("steps")), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
