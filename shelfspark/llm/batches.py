@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -17,6 +20,14 @@ def unused(name: str, columns: Sequence[str]) -> str:
     return name
 
 
+def by_size(batches: Iterator[pa.RecordBatch], column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about `most` bytes of text or binary data in one column, a row at least."""
+    for batch in batches:
+        slice_of = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)) // most
+        cuts = np.flatnonzero(np.diff(slice_of)) + 1
+        yield from (batch.slice(a, b - a) for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]))
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], fields: str, start: Callable[[], Callable],
                 keep: Sequence[str] | None = None, at_once: int = 2000) -> DataFrame:
     """Append the columns `fields` (a DDL string), computed batch by batch from the columns `inputs`.

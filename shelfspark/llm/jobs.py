@@ -15,6 +15,7 @@ from shelfspark.llm import (
     manifest,
     nearest,
     personal_data,
+    phrases,
     quality,
     simhash,
 )
@@ -100,3 +101,8 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     return (rows.withColumn("folded_root", folded)
             .select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("steps")), 256).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language."""
+    return phrases.collocations(table(spark, root, "documents"))
