@@ -81,14 +81,15 @@ def grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
 
     step = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast(STEPS))
     above = None
-    for level in reversed(levels):
+    for depth, level in reversed(list(enumerate(levels))):
         found = level.withColumn("steps", step).drop("before", "after")
         if above is not None:
             upper = above.select(F.col("tree").alias("_tree"), F.col("index").alias("_index"), F.col("steps").alias("_steps"))
             found = (found.join(upper, (F.col("tree") == F.col("_tree")) & (F.expr(f"index div {arity}") == F.col("_index")), "left")
                      .withColumn("steps", F.concat("steps", F.coalesce("_steps", F.array().cast(STEPS))))
                      .drop("_tree", "_index", "_steps"))
-        above = found
+        # Cut the plan at every level: a chain of joins over all of them would be planned anew whenever one is done.
+        above = found.checkpoint() if depth else found
     return above, roots
 
 
