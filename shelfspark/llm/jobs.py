@@ -17,6 +17,7 @@ from shelfspark.llm import (
     personal_data,
     phrases,
     quality,
+    repeats,
     simhash,
 )
 
@@ -106,3 +107,9 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The strongest phrases of two and three words in every language."""
     return phrases.collocations(table(spark, root, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of every document before and after passages of earlier documents are taken out, with a digest of what stays."""
+    kept = repeats.drop_repeated_passages(table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import add_columns, unused
 from shelfspark.llm.skew import spread_join
+from shelfspark.llm.twice_seen import HASHES, TwiceSeen, by_segment
 from shelfspark.session import checkpoint_dir
 
 BLANK = " \t\n\x0b\x0c\r"
-# The filters are built in this many independent segments, chosen by the first bits of a hash.
-SEGMENTS = 256
-PROBES = 4
 
 
 def line_keys(text: str, shortest: int) -> list[bytes | None]:
@@ -39,16 +37,6 @@ def digest(key: bytes) -> bytes:
     return hashlib.blake2b(key, digest_size=16).digest()
 
 
-def probes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The bits that each 64-bit hash has in a Bloom filter of `size` bits, one row per probe."""
-    low, high = hashes & np.uint64(0xFFFFFFFF), (hashes >> np.uint64(16)) | np.uint64(1)
-    return (low + np.arange(PROBES, dtype=np.uint64)[:, None] * high) % np.uint64(size)
-
-
-def _segment(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(56)).astype(np.int64)
-
-
 def _hash_lines(docs: DataFrame, text: str, shortest: int) -> DataFrame:
     """Per batch of documents and filter segment: the line hashes seen, and those seen in two or more documents."""
 
@@ -57,43 +45,14 @@ def _hash_lines(docs: DataFrame, text: str, shortest: int) -> DataFrame:
             hashes = np.array([xxhash.xxh3_64_intdigest(key) for value in batch.column(0).to_pylist() if value
                                for key in set(line_keys(value, shortest)) - {None}], np.uint64)
             seen, copies = np.unique(hashes, return_counts=True)
-            again = seen[copies > 1]
-            borders = np.arange(SEGMENTS + 1)
-            parts = [[values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-                     for values in (seen, again) for at in [np.searchsorted(_segment(values), borders)]]
-            yield pa.RecordBatch.from_arrays([pa.array(borders[:-1], pa.int32()), *map(pa.array, parts)],
-                                             names=["segment", "seen", "again"])
-
-    return docs.select(text).mapInArrow(run, "segment int, seen binary, again binary")
+            yield by_segment(seen, seen[copies > 1])
 
+    return docs.select(text).mapInArrow(run, HASHES)
 
-def _twice_seen(hashed: DataFrame, size: int) -> DataFrame:
-    """Build both filters segment by segment and return the twice-seen one: (segment, bits)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for segment, seen, again in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if segment not in filters:
-                    filters[segment] = np.zeros(size, bool), np.zeros(size, bool)
-                once, twice = filters[segment]
-                twice[probes(np.frombuffer(again, np.uint64), size)] = True
-                at = probes(np.frombuffer(seen, np.uint64), size)
-                twice[at[:, once[at].all(axis=0)]] = True
-                once[at] = True
-        for segment, (_, twice) in filters.items():
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()])],
-                                             names=["segment", "bits"])
-
-    return hashed.repartition("segment").mapInArrow(run, "segment int, bits binary")
-
-
-def _suspects(docs: DataFrame, key: str, text: str, shortest: int, size: int, bits: np.ndarray) -> DataFrame:
+def _suspects(docs: DataFrame, key: str, text: str, shortest: int, twice: TwiceSeen) -> DataFrame:
     """(key, line): the digest of every distinct line of a document that the twice-seen filter holds."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = shared.value
         for batch in (whole.slice(i, 2000) for whole in batches for i in range(0, whole.num_rows, 2000)):
             rows, lines = [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
@@ -101,10 +60,7 @@ def _suspects(docs: DataFrame, key: str, text: str, shortest: int, size: int, bi
                 lines += found
                 rows += [row] * len(found)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-            # Each segment is a filter of its own; its bits start at segment * size.
-            at = probes(hashes, size) + _segment(hashes).astype(np.uint64) * np.uint64(size)
-            held = ((twice[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
-            kept = np.flatnonzero(held)
+            kept = np.flatnonzero(twice.holds(hashes))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(np.array(rows, np.int64)[kept])),
                  pa.array([digest(lines[i]) for i in kept.tolist()], pa.binary())], names=["key", "line"])
@@ -128,13 +84,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     checkpoint_dir(spark)
     hashed = _hash_lines(docs, text, shortest).checkpoint()
     lines = (hashed.agg(F.sum(F.length("seen"))).first()[0] or 0) // 8
-    wanted = max(1024, lines * bits_per_line // SEGMENTS)
-    size = min(1 << int(wanted - 1).bit_length(), largest_filter * 8 // SEGMENTS)
-    bits = np.zeros((SEGMENTS, size // 8), np.uint8)
-    for segment, data in _twice_seen(hashed, size).collect():
-        bits[segment] = np.frombuffer(data, np.uint8)
-
-    suspects = _suspects(docs, key, text, shortest, size, bits.ravel()).checkpoint()
+    twice = TwiceSeen(hashed, lines, bits_per_line, largest_filter)
+    suspects = _suspects(docs, key, text, shortest, twice).checkpoint()
     repeated = (suspects.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last"))
                 .where("first < last").select("line", "first"))
     owner, lost = unused("_owner", docs.columns), unused("_lost", docs.columns)
