@@ -14,7 +14,7 @@ from shelfspark.operators import access, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import checkout as checkout_ops
-from shelfspark.operators import customers, ingest, integrity, merge, names, payments, recommend, search_index, stock
+from shelfspark.operators import customers, ingest, integrity, merge, names, payments, recommend, replay, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir, lasting_output_dir
 from shelfspark.sources import redact, requests, tables
@@ -414,3 +414,23 @@ def merge_duplicate_names(spark: SparkSession, root: str, out: str | None = None
 def redact_request_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     redacted = redact.redact_request_log(_shop(spark, root).table("api_requests"))
     return store(redacted, out or job_output_dir(spark, "redact_request_log"), "api_requests")
+
+
+def _replayed(spark: SparkSession, root: str, out: str) -> tuple[Shop, dict[str, DataFrame]]:
+    """Serve the whole request log and write all tables; the outcomes are written last, so they tell that a run is complete."""
+    shop = _shop(spark, root)
+    made = replay.replay(shop)
+    for name in ("sale_headers", "sale_items", "publishers", "authors", "book_authors"):
+        append_rows(made[name], out, name)
+    for name in ("books", "publisher_orders", "shopping_cart", "users", "customer_profiles", "revoked_tokens", "fates", "outcomes"):
+        made[name] = store(made[name], out, name)
+    return shop, made
+
+
+def replay_request_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _replayed(spark, root, out or job_output_dir(spark, "replay_request_log"))[1]["outcomes"]
+
+
+def cart_copy_fates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, made = _replayed(spark, root, out or job_output_dir(spark, "cart_copy_fates"))
+    return replay.cart_copy_fates(shop, made["fates"])
