@@ -37,7 +37,7 @@ def plain(rows, longest, least, covered=50, best=2000):
 WORDS = ["the", "The", "New", "york", "Ünder", "ünder", "a\xa0b", "x" * 300, "city", "of", "-", "\x00", "ﬁ"]
 
 
-@pytest.mark.parametrize(("seed", "longest", "sketch"), [(1, 3, 1 << 27), (2, 4, 1 << 10), (3, 2, 1 << 12)])
+@pytest.mark.parametrize(("seed", "longest", "sketch"), [(1, 3, 1 << 26), (2, 4, 1 << 10), (3, 2, 1 << 12)])
 def test_against_plain_counts(spark, seed, longest, sketch):
     rng = random.Random(seed)
     rows = [(rng.choice(["en", "en", "de", None, "und", ""]),
