@@ -17,8 +17,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import add_columns, by_size, unused
@@ -36,6 +37,20 @@ _BYTES = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 64, 256, np.ui
 _BASE = 0x9E3779B97F4A7C15
 
 
+def pack(rows: np.ndarray) -> bytes:
+    """Records as compressed columns."""
+    return zstandard.compress(b"".join(np.ascontiguousarray(rows[name]).tobytes() for name in rows.dtype.names))
+
+
+def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
+    raw = zstandard.decompress(data)
+    rows, at = np.empty(len(raw) // kind.itemsize, kind), 0
+    for name in kind.names:
+        rows[name] = np.frombuffer(raw, kind[name], len(rows), at)
+        at += len(rows) * kind[name].itemsize
+    return rows
+
+
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the `length` bytes from every position, put together from hashes of 1, 2, 4, ... bytes."""
     power, size, done, found = _BYTES[data], 1, 0, None
@@ -92,7 +107,7 @@ Source = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndar
 
 def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Bytes, borders and owners of the texts in batches of (doc, tag, text)."""
-    for batch in by_size(batches, 2, 4 << 20):
+    for batch in by_size(batches, 2, 256 << 10):  # small enough for a processor's cache
         texts = batch.column(2).cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         owners = np.zeros(len(texts), OWNER)
@@ -104,23 +119,33 @@ def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
     """Bytes, borders and owners of the strings in blocks."""
     for batch in batches:
         for _, shared, sizes, tails, owners, _ in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            data = b"".join(string for _, string in read_run(shared, sizes, tails))
+            data = b"".join(string for _, string in read_run(shared, sizes, zstandard.decompress(tails)))
             borders = np.append(0, np.cumsum(np.frombuffer(sizes, np.uint8), dtype=np.int64))
-            yield np.frombuffer(data, np.uint8), borders, np.frombuffer(owners, OWNER)
+            yield np.frombuffer(data, np.uint8), borders, unpack(owners, OWNER)
 
 
 def _hash_pieces(table: DataFrame, source: Source, least: int, lengths: tuple[int, ...]) -> DataFrame:
     """The hashes of all pieces, and those that several documents of a batch share."""
 
+    def send(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, doc = (np.concatenate(column) for column in zip(*waiting, strict=True))
+        order = np.lexsort((doc, hashes))
+        hashes, doc = hashes[order], doc[order]
+        new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+        again = hashes[1:][~new[1:] & (doc[1:] != doc[:-1])]
+        return by_segment(hashes[new], np.unique(again))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
         for data, borders, owners in source(batches):
             at, _, hashes = cut(data, borders, least, lengths)
-            doc = owners["doc"][np.searchsorted(borders, at, "right") - 1]
-            order = np.lexsort((doc, hashes))
-            hashes, doc = hashes[order], doc[order]
-            new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
-            again = hashes[1:][~new[1:] & (doc[1:] != doc[:-1])]
-            yield by_segment(hashes[new], np.unique(again))
+            waiting.append((hashes, owners["doc"][np.searchsorted(borders, at, "right") - 1]))
+            count += len(at)
+            if count >= RUN:
+                yield send(waiting)
+                waiting, count = [], 0
+        if count:
+            yield send(waiting)
 
     return table.mapInArrow(run, HASHES)
 
@@ -158,7 +183,7 @@ def _first_holders(shared: np.ndarray, sizes: np.ndarray, doc: np.ndarray) -> tu
 
 
 def _block(part: int, shared: np.ndarray, sizes: np.ndarray, tails: bytes, owners: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
-    values = [shared.astype(np.uint8).tobytes(), sizes.astype(np.uint8).tobytes(), tails, owners.tobytes(), gone.tobytes()]
+    values = [shared.astype(np.uint8).tobytes(), sizes.astype(np.uint8).tobytes(), zstandard.compress(tails), pack(owners), pack(gone)]
     return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([v], pa.binary()) for v in values)],
                                       names=["part", "shared", "sizes", "tails", "owners", "gone"])
 
@@ -219,16 +244,16 @@ def _merge(runs: DataFrame, parts: int) -> DataFrame:
         sizes = [np.frombuffer(block[1], np.uint8) for block in blocks]
         starts = (np.cumsum([len(s) for s in sizes]) - [len(s) for s in sizes]).tolist()
         order, shared, strings = [], [], []
-        for same, run, string in merge_runs([read_run(*block[:3]) for block in blocks]):
+        for same, run, string in merge_runs([read_run(block[0], block[1], zstandard.decompress(block[2])) for block in blocks]):
             order.append(starts[run])
             starts[run] += 1
             shared.append(same)
             strings.append(string)
         order, shared = np.array(order, np.int64), np.array(shared, np.int64)
-        owners = np.concatenate([np.frombuffer(block[3], OWNER) for block in blocks])[order]
+        owners = np.concatenate([unpack(block[3], OWNER) for block in blocks])[order]
         sizes = np.concatenate(sizes)[order].astype(np.int64)
         stay, shared = _first_holders(shared, sizes, owners["doc"])
-        gone = np.concatenate([_spans(owners[~stay], sizes[~stay]), *(np.frombuffer(block[4], SPAN) for block in blocks)])
+        gone = np.concatenate([_spans(owners[~stay], sizes[~stay]), *(unpack(block[4], SPAN) for block in blocks)])
         tails = b"".join([strings[i][same:] for i, same in zip(np.flatnonzero(stay).tolist(), shared.tolist(), strict=True)])
         return _block(part, shared, sizes[stay], tails, owners[stay], gone)
 
@@ -256,12 +281,12 @@ def _limits(texts: DataFrame, rows: int, parts: int) -> list[bytes]:
     return sorted({strings[i * len(strings) // parts][:40] for i in range(1, parts)} - {b""}) if strings else []
 
 
-def repeated_spans(docs: DataFrame, key: str, text: str, least: int, largest_filter: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, key: str, text: str, tag: Column, least: int, largest_filter: int) -> DataFrame:
     """(doc, tag, begin, end): spans of bytes, some overlapping, that documents with a smaller id hold.
 
-    `tag` is Spark's hash of the text; it tells rows with one id apart.
+    `tag` is a hash of the text that tells rows with one id apart, or 0 where no two rows share an id.
     """
-    texts = docs.select(docs[key].cast("bigint").alias("doc"), F.hash(docs[text]).alias("tag"), docs[text].alias("text")).where(
+    texts = docs.select(docs[key].cast("bigint").alias("doc"), tag.alias("tag"), docs[text].alias("text")).where(
         F.col("doc").isNotNull() & (F.octet_length("text") >= least))
     size = texts.agg(F.count("doc").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
     total = size["bytes"] or 0
@@ -269,19 +294,20 @@ def repeated_spans(docs: DataFrame, key: str, text: str, least: int, largest_fil
     limits = _limits(texts, size["rows"], parts)
     table, source, expected, spans = texts, from_texts, total // 12, []
     for lengths in (least * 12 // 25,), (least * 12 // 25, least * 4 // 5), (least,):
-        repeated = TwiceSeen(_hash_pieces(table, source, least, lengths), expected, largest=largest_filter)
+        repeated = TwiceSeen(_hash_pieces(table, source, least, lengths), expected, bits=8, largest=largest_filter)
         table = _merge(_sorted_runs(table, source, least, lengths, repeated, limits), parts).checkpoint()
+        repeated.bits.destroy()
         source = from_blocks
-        expected = (table.agg(F.sum(F.length("owners"))).first()[0] or 0) // OWNER.itemsize * 5
+        expected = (table.agg(F.sum(F.length("sizes"))).first()[0] or 0) * 5
         spans.append(table.select("gone"))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for gone in batch.column(0).to_pylist():
-                found = np.frombuffer(gone, SPAN)
+                found = unpack(gone, SPAN)
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(found[name])) for name in SPAN.names], names=SPAN.names)
 
-    return (spans[0].union(spans[1]).union(spans[2])).mapInArrow(unpack, "doc bigint, tag int, begin bigint, end bigint")
+    return (spans[0].union(spans[1]).union(spans[2])).mapInArrow(spans_of, "doc bigint, tag int, begin bigint, end bigint")
 
 
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50,
@@ -294,10 +320,12 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     `kept` is binary, as a cut can fall inside a character. `least` is at least 5 and at most 125 bytes.
     """
     checkpoint_dir(docs.sparkSession)
-    spans = repeated_spans(docs, key, text, least, largest_filter)
-    doc, tag, found = (unused(name, docs.columns) for name in ("_doc", "_tag", "_spans"))
-    removed = spans.groupBy(F.col("doc").alias(doc), F.col("tag").alias(tag)).agg(F.collect_list(F.struct("begin", "end")).alias(found))
-    joined = docs.join(removed, (docs[key].cast("bigint") == removed[doc]) & (F.hash(docs[text]) == removed[tag]), "left")
+    shared = docs.groupBy(docs[key]).agg(F.count(F.lit(1)).alias("rows")).where((F.col("rows") > 1) & docs[key].isNotNull())
+    tag = F.lit(0) if shared.isEmpty() else F.hash(docs[text])
+    spans = repeated_spans(docs, key, text, tag, least, largest_filter)
+    doc, mark, found = (unused(name, docs.columns) for name in ("_doc", "_tag", "_spans"))
+    removed = spans.groupBy(F.col("doc").alias(doc), F.col("tag").alias(mark)).agg(F.collect_list(F.struct("begin", "end")).alias(found))
+    joined = docs.join(removed, (docs[key].cast("bigint") == removed[doc]) & (tag == removed[mark]), "left")
 
     def start():
         def run(texts: pa.Array, lists: pa.Array) -> list:
