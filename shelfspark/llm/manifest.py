@@ -54,7 +54,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     for shift in range(1, arity):
         others = nodes.select(F.col("tree").alias("_tree"), F.col("index").alias("_index"), F.col("hash").alias(f"_hash{shift}"))
         sibling = F.col("index") - slot + (slot + shift) % arity
-        wide = wide.join(others, (F.col("tree") == F.col("_tree")) & (sibling == F.col("_index")), "left").drop("_tree", "_index")
+        wide = wide.join(others.hint("merge"), (F.col("tree") == F.col("_tree")) & (sibling == F.col("_index")), "left").drop("_tree", "_index")
     around = F.array("hash", *(F.col(f"_hash{shift}") for shift in range(1, arity)))
     at = [F.get(around, F.pmod(F.lit(place) - slot, F.lit(arity)).cast("int")) for place in range(arity)]
     return (wide.withColumn("before", F.concat_ws("", *(F.when(slot > place, at[place]) for place in range(arity))))
@@ -85,11 +85,12 @@ def grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
         found = level.withColumn("steps", step).drop("before", "after")
         if above is not None:
             upper = above.select(F.col("tree").alias("_tree"), F.col("index").alias("_index"), F.col("steps").alias("_steps"))
-            found = (found.join(upper, (F.col("tree") == F.col("_tree")) & (F.expr(f"index div {arity}") == F.col("_index")), "left")
+            # Neighbours' proofs are almost the same, so they look small when compressed; as a broadcast they would fill the driver.
+            found = (found.join(upper.hint("merge"), (F.col("tree") == F.col("_tree")) & (F.expr(f"index div {arity}") == F.col("_index")), "left")
                      .withColumn("steps", F.concat("steps", F.coalesce("_steps", F.array().cast(STEPS))))
                      .drop("_tree", "_index", "_steps"))
-        # Cut the plan at every level: a chain of joins over all of them would be planned anew whenever one is done.
-        above = found.checkpoint() if depth else found
+        # A plan over all levels would be planned anew whenever one of its joins is done.
+        above = found.checkpoint() if depth and depth % 4 == 0 else found
     return above, roots
 
 
