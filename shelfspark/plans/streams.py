@@ -31,6 +31,12 @@ def stream_carts(spark: SparkSession, root: str, out: str | None = None) -> Data
     return streaming.stream_carts(spark, shop.path("api_requests"), shop, target, ckpt)
 
 
+def stream_checkout(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target, ckpt = _dirs(spark, "stream_checkout", out)
+    shop = Shop(spark, root)
+    return streaming.stream_checkout(spark, shop.path("api_requests"), shop, target, ckpt)
+
+
 def stream_access_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target, ckpt = _dirs(spark, "stream_access_audit", out)
     shop = Shop(spark, root)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
-from shelfspark.operators import access, carts, stock
+from shelfspark.functions.ordering import largest_id
+from shelfspark.operators import access, carts, merge, replay, stock
 from shelfspark.schemas import SHOP_SCHEMAS
 from shelfspark.sources import requests as request_parsing
 from shelfspark.sources.tables import Shop
@@ -23,6 +24,9 @@ BALANCE = StructType([StructField("isbn", StringType()), StructField("stock", In
 CART_STATE = StructType(SHOP_SCHEMAS["shopping_cart"].fields + [StructField("deleted", BooleanType())])
 REVOKED = StructType([StructField("token", StringType())])
 ORDERS_MADE = StructType([StructField("orders", LongType())])
+COUNTERS = StructType([StructField("orders", LongType()), StructField("sales", LongType())])
+CHECKOUTS = StructType([StructField("seq", LongType()), StructField("user_id", LongType()), StructField("status", StringType()),
+                        StructField("sale_id", LongType()), StructField("total_price", DecimalType(10, 2))])
 LEDGER_COLUMNS = ["seq", "isbn", "kind", "stock_before", "stock_after", "status", "reorder"]
 COMPACT_EVERY = 8  # batches between state snapshots
 
@@ -150,6 +154,69 @@ def stream_carts(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint
     return final.where(~F.col("deleted")).select("user_id", "isbn", "quantity")
 
 
+def _cart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines that differ between two states of some carts, as CART_STATE rows."""
+    old = before.select("user_id", "isbn", F.col("quantity").alias("_old"))
+    return (after.join(old, ["user_id", "isbn"], "full").where(~F.col("quantity").eqNullSafe(F.col("_old")))
+            .select("user_id", "isbn", "quantity", F.col("quantity").isNull().alias("deleted")))
+
+
+def live_carts(shop: Shop, state: BatchState, before: int | None = None) -> DataFrame:
+    """All carts after the batches before `before`: the snapshot, with the lines that changed since."""
+    changed = state.latest("carts", CART_STATE, ["user_id", "isbn"], before)
+    return (shop.cart().join(changed, ["user_id", "isbn"], "left_anti")
+            .unionByName(changed.where("NOT deleted").select("user_id", "isbn", "quantity")))
+
+
+def live_books(shop: Shop, state: BatchState, before: int | None = None) -> DataFrame:
+    """All books, with the stock that the batches before `before` left."""
+    balances = state.latest("stock", BALANCE, ["isbn"], before)
+    return (shop.books.join(balances, "isbn", "left").withColumn("quantity_in_stock", F.coalesce("stock", "quantity_in_stock"))
+            .select(*shop.books.columns))
+
+
+def stream_checkout(spark: SparkSession, log: str, shop: Shop, out: str, checkpoint: str,
+                    files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Serve cart calls and checkouts as they arrive, against carts and stock as earlier ones left them.
+
+    Every micro-batch is served like a log of its own (see replay.serve_carts), opening with the carts of its callers and the stock of
+    the books they name. So the sales don't depend on how the log is cut into batches. Sales, their lines and restock orders are
+    written per batch under `out`. LATE rows are not served; they are listed in `{out}/late`. Returns the outcome of every checkout.
+    """
+    state = BatchState(spark, out)
+    last_order, last_sale = largest_id(shop.publisher_orders, "order_id"), largest_id(shop.sale_headers, "sale_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        clean, late = split_late(batch, batch_id, state)
+        state.write("late", batch_id, late.select("seq", "ts", "method", "path"))
+        clean = clean.persist()
+        view = _audited_batch(spark, shop, clean, state, batch_id, compact_every)
+        callers = clean.select(F.col("claim_user_id").alias("user_id")).distinct()
+        opening = live_carts(shop, state, batch_id).join(callers, "user_id", "left_semi").persist()
+        wanted = carts.cart_add_outcomes(view).select("isbn").union(opening.select("isbn")).distinct()
+        books = live_books(shop, state, batch_id).join(wanted, "isbn", "left_semi").persist()
+        made = state.newest("counters", COUNTERS, batch_id).first() or {"orders": 0, "sales": 0}
+        served = replay.serve_carts(view.with_tables(books=books, shopping_cart=opening), merge.no_admin_requests(books),
+                                    last_order + made["orders"], last_sale + made["sales"])
+        for name, rows in (("checkouts", served.checkouts), ("sale_headers", served.sale_headers), ("sale_items", served.sale_items),
+                           ("publisher_orders", served.orders.drop("seq"))):
+            state.write(name, batch_id, rows)
+        state.write("carts", batch_id, _cart_changes(opening, replay.open_carts(served.fates)))
+        state.write("stock", batch_id, served.stock.where("kind = 'SELL'").groupBy("isbn").agg(F.max_by("new_quantity", "seq").alias("stock")))
+        state.write("counters", batch_id, spark.range(1).select(F.lit(made["orders"] + served.orders.count()).cast("bigint").alias("orders"),
+                                                                F.lit(made["sales"] + served.sale_headers.count()).cast("bigint").alias("sales")))
+        if batch_id % compact_every == compact_every - 1:
+            state.compact("carts", CART_STATE, ["user_id", "isbn"], batch_id)
+            state.compact("stock", BALANCE, ["isbn"], batch_id)
+        for used in (books, opening, clean, batch):
+            used.unpersist()
+
+    stream = file_stream(spark, log, SHOP_SCHEMAS["api_requests"], files_per_trigger)
+    run_to_end(stream, handle, checkpoint)
+    return _read_batches(spark, f"{out}/checkouts", CHECKOUTS)
+
+
 def stream_parse_requests(spark: SparkSession, log: str, out: str, checkpoint: str,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Parse arriving request-log files into the typed request table, each seq once.

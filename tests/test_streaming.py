@@ -7,10 +7,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfspark.operators import access, carts, reports, stock
+from shelfspark.operators import access, carts, merge, replay, reports, stock
 from shelfspark.sources.tables import Shop
 from shelfspark.streaming import jobs as streaming
+from shelfspark.streaming.common import BatchState
 
 
 def _split(table_path: str, folder: str, parts: int) -> list[str]:
@@ -100,6 +102,27 @@ def test_stream_carts_equals_replay(spark, shop):
     assert _rows(got, cols) == _rows(twin, cols)
 
 
+def test_stream_checkout_equals_one_log(spark, shop):
+    """Four batches and a restart give the sales, carts and stock of serving the log as a whole."""
+    path = shop.path("api_requests")
+    got = _run_twice(spark, lambda src, out, ck: streaming.stream_checkout(spark, src, shop, out, ck, 1, compact_every=2), path, parts=4)
+    kept = spark.createDataFrame([(s,) for s in _in_order(path)], "seq long")
+    log = shop.with_tables(api_requests=shop.table("api_requests").join(kept, "seq", "left_semi"))
+    served = replay.serve_carts(log, merge.no_admin_requests(shop.books), max(r.order_id for r in shop.publisher_orders.collect()),
+                                max(r.sale_id for r in shop.sale_headers.collect()))
+    cols = ["seq", "user_id", "status", "sale_id", "total_price"]
+    assert _rows(got, cols) == _rows(served.checkouts, cols)
+    state = BatchState(spark, os.path.join(got.work, "out"))
+    assert _rows(streaming.live_carts(shop, state), ["user_id", "isbn", "quantity"]) == _rows(
+        replay.open_carts(served.fates), ["user_id", "isbn", "quantity"])
+    sold = {r.isbn: r.n for r in served.sale_items.groupBy("isbn").agg(F.sum("quantity").alias("n")).collect()}
+    before = {r.isbn: r.quantity_in_stock for r in shop.books.collect()}
+    for r in streaming.live_books(shop, state).collect():
+        assert (r.quantity_in_stock or 0) == (before[r.isbn] or 0) - sold.get(r.isbn, 0)
+    orders = [r.order_id for r in spark.read.parquet(os.path.join(got.work, "out", "publisher_orders")).collect()]
+    assert sorted(orders) == sorted(r.order_id for r in served.orders.collect())
+
+
 def test_stream_daily_sales_equals_batch(spark, shop):
     got = _run_twice(spark, lambda src, out, ck: streaming.stream_daily_sales(spark, src, out, ck, 1),
                      shop.path("sale_headers"))
