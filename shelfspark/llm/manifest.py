@@ -20,6 +20,8 @@ from shelfspark.session import checkpoint_dir
 
 #: One step from a node to its parent: the joined hashes of the siblings before it and after it.
 STEPS = "array<struct<before: string, after: string>>"
+#: Levels with at most this many nodes are joined in one task.
+FEW = 50_000
 
 
 def digest(*parts: Column) -> Column:
@@ -67,10 +69,12 @@ def grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
 
     Returns the leaves with `steps`, their way to the root, and (tree, hash) of every root.
     """
-    largest = leaves.agg(F.max("size")).first()[0] or 0
+    largest, count = leaves.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("size")).first()
     levels, roots, nodes = [], leaves.where("size = 1").select("tree", "hash"), leaves
     while largest > 1 or not levels:
-        level = _with_siblings(nodes, arity).checkpoint()
+        # Upper levels are small, and one task joins them faster than many.
+        level = _with_siblings(nodes.coalesce(1) if count <= FEW else nodes, arity).checkpoint()
+        count = count * 2 // 3  # at most so many parents: trees of one node are done, and runs but the last are full
         levels.append(level)
         nodes = level.where((F.col("index") % arity == 0) & (F.col("size") > 1)).select(
             "tree", F.expr(f"index div {arity}").alias("index"), F.ceil(F.col("size") / arity).alias("size"),

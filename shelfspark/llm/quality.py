@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import add_columns
@@ -136,12 +136,13 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     the partitioning; texts of more than `longest` characters are not learned from. Rows with
     a null key, label or text are left out. Without texts of both classes there is no model.
     """
-    order = Window.partitionBy("good").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), (F.col(label) == 1).alias("good"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * per_class).drop("place"))
     usable = docs.where(F.length(text) <= longest).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    # At most 2 * per_class ids of either class; some may have no usable text.
-    rows = usable.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "text").limit(4 * per_class).collect()
+    # Labels may cover far more ids than there are texts, so only those with a text are chosen from.
+    labelled = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), (F.col(label) == 1).alias("good"))
+                .join(usable.select("id"), "id", "left_semi"))
+    classes = [labelled.where(F.col("good") == good).orderBy(F.xxhash64("id"), "id").limit(per_class) for good in (True, False)]
+    rows = (usable.join(F.broadcast(classes[0].union(classes[1])), "id").orderBy(F.xxhash64("id"), "id", "text")
+            .limit(4 * per_class).collect())
     sample = [row for good in (True, False) for row in [r for r in rows if r["good"] == good][:per_class]]
     good = np.array([row["good"] for row in sample], bool)
     return fit([row["text"] for row in sample], good) if good.any() and not good.all() else None

@@ -83,7 +83,8 @@ def cut(data: np.ndarray, borders: np.ndarray, least: int, lengths: tuple[int, .
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     common = np.zeros(len(data) - least + 1, np.uint64)
     for length in lengths:
-        common = common * np.uint64(_BASE) + smallest_in_windows(substring_hashes(data, length), least - length + 1)
+        # The smallest of many hashes starts with zeros; the product spreads them over all values again.
+        common = (common + smallest_in_windows(substring_hashes(data, length), least - length + 1)) * np.uint64(_BASE)
     valid = np.ones(len(common), bool)
     for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
         valid[max(begin, end - least + 1):end] = False
@@ -290,7 +291,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str, tag: Column, least: int
         F.col("doc").isNotNull() & (F.octet_length("text") >= least))
     size = texts.agg(F.count("doc").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
     total = size["bytes"] or 0
-    parts = max(8, total // (32 << 20))
+    parts = max(8, total // (8 << 20))
     limits = _limits(texts, size["rows"], parts)
     table, source, expected, spans = texts, from_texts, total // 12, []
     for lengths in (least * 12 // 25,), (least * 12 // 25, least * 4 // 5), (least,):

@@ -38,6 +38,14 @@ def test_held_out_texts(spark, labelled):
     assert quality.score(docs.limit(0), model).count() == 0
 
 
+def test_labels_of_absent_documents_take_no_places(spark, labelled):
+    docs = spark.createDataFrame([(i, text) for i, text, _ in labelled[:40]], "doc_id long, text string")
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    model = quality.train(docs, labels, per_class=20)
+    scores = {row["doc_id"]: row["score"] for row in quality.score(docs, model).collect()}
+    assert np.mean([(scores[i] >= 0.5) == bool(label) for i, _, label in labelled[:40]]) > 0.9
+
+
 def test_the_whole_of_a_long_text_counts(labelled):
     model = quality.fit([text for _, text, _ in labelled[:120]], np.array([bool(label) for *_, label in labelled[:120]]))
     long = " ".join(text for _, text, label in labelled * 8 if label)
