@@ -99,3 +99,20 @@ def assign_ids(rows: DataFrame, order: list[Column], id_col: str, existing: Data
     """Give `rows` new ids in `order`, continuing after the largest id of `existing` without gaps."""
     top = start_after if start_after is not None else (largest_id(existing, id_col) if existing is not None else 0)
     return number_rows(rows, order, id_col, start=top + 1)
+
+
+def sum_before(df: DataFrame, key: str, block: Column, order: list[Column], value: Column, name: str) -> DataFrame:
+    """Add `name`: the sum of `value` over the earlier rows of the same `key` in `order` (0 for none).
+
+    `block` cuts the rows of a key into ranges of `order`, so several tasks share a key with many rows: each block
+    is summed on its own, and the sums of whole blocks, one row each, give what lies before it.
+    """
+    rows = df.withColumn("_sb_block", block).withColumn("_sb_value", value)
+    earlier = Window.partitionBy(key).orderBy("_sb_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(key, "_sb_block").agg(F.sum("_sb_value").alias("_sb_sum"))
+              .select(F.col(key).alias("_sb_key"), F.col("_sb_block").alias("_sb_at"), F.sum("_sb_sum").over(earlier).alias("_sb_before")))
+    inside = Window.partitionBy(key, "_sb_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_sb_inside", F.sum("_sb_value").over(inside))
+            .join(blocks, F.col(key).eqNullSafe(F.col("_sb_key")) & (F.col("_sb_block") == F.col("_sb_at")))
+            .withColumn(name, F.coalesce("_sb_inside", F.lit(0)) + F.coalesce("_sb_before", F.lit(0)))
+            .drop("_sb_block", "_sb_value", "_sb_key", "_sb_at", "_sb_before", "_sb_inside"))

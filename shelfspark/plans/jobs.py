@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import access, analytics
+from shelfspark.operators import access, accounts, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import checkout as checkout_ops
@@ -434,3 +434,19 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None) -
 def cart_copy_fates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, made = _replayed(spark, root, out or job_output_dir(spark, "cart_copy_fates"))
     return replay.cart_copy_fates(shop, made["fates"])
+
+
+def allocate_sale_totals(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.allocate_sale_totals(_shop(spark, root))
+
+
+def demand_during_restock(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.demand_during_restock(_shop(spark, root))
+
+
+def stock_outages(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.stock_outages(_shop(spark, root))
+
+
+def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.month_end_stock(_shop(spark, root))
