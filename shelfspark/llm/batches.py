@@ -26,6 +26,7 @@ def by_size(batches: Iterator[pa.RecordBatch], column: int, most: int = 8 << 20)
         slice_of = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)) // most
         cuts = np.flatnonzero(np.diff(slice_of)) + 1
         yield from (batch.slice(a, b - a) for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]))
+        pa.default_memory_pool().release_unused()
 
 
 def add_columns(df: DataFrame, inputs: Sequence[str], fields: str, start: Callable[[], Callable],

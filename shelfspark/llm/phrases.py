@@ -95,7 +95,7 @@ def _reachable(texts: DataFrame, longest: int, least: int, cells: int) -> np.nda
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(cells, np.uint8)
-        for batch in by_size(batches, 1, 4 << 20):
+        for batch in by_size(batches, 1, 1 << 20):
             *_, columns, hashes = _read(batch, longest)
             for column, prefix in zip(columns, hashes, strict=True):
                 at, times = np.unique(prefix[column >= 0] & np.uint64(cells - 1), return_counts=True)
@@ -128,7 +128,7 @@ def _count_windows(texts: DataFrame, longest: int, cells: int, reachable: np.nda
     names = [f"w{i + 1}" for i in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 1, 4 << 20):
+        for batch in by_size(batches, 1, 1 << 20):
             langs, group, words, columns, hashes = _read(batch, longest)
             if not len(group):
                 continue
