@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.session import checkpoint_dir
 
+#: Rows numbered by arrival are cut into ranges of this many numbers where one key may have very many of them.
+SEQS_PER_BLOCK = 1_000_000
 _PART = "_ord_part"
 _MID = "_ord_mid"
 
@@ -101,18 +103,19 @@ def assign_ids(rows: DataFrame, order: list[Column], id_col: str, existing: Data
     return number_rows(rows, order, id_col, start=top + 1)
 
 
-def sum_before(df: DataFrame, key: str, block: Column, order: list[Column], value: Column, name: str) -> DataFrame:
-    """Add `name`: the sum of `value` over the earlier rows of the same `key` in `order` (0 for none).
+def sum_before(df: DataFrame, key: str, block: Column, order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Add the sums of some values over the earlier rows of the same `key` in `order` (0 for none), under their names.
 
     `block` cuts the rows of a key into ranges of `order`, so several tasks share a key with many rows: each block
     is summed on its own, and the sums of whole blocks, one row each, give what lies before it.
     """
-    rows = df.withColumn("_sb_block", block).withColumn("_sb_value", value)
-    earlier = Window.partitionBy(key).orderBy("_sb_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (rows.groupBy(key, "_sb_block").agg(F.sum("_sb_value").alias("_sb_sum"))
-              .select(F.col(key).alias("_sb_key"), F.col("_sb_block").alias("_sb_at"), F.sum("_sb_sum").over(earlier).alias("_sb_before")))
+    rows = df.select("*", block.alias("_sb_block"), *(value.alias(f"_sb_{name}") for name, value in values.items()))
+    earlier = Window.partitionBy("_sb_key").orderBy("_sb_at").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(F.col(key).alias("_sb_key"), F.col("_sb_block").alias("_sb_at"))
+              .agg(*(F.sum(f"_sb_{name}").alias(f"_sb_{name}") for name in values))
+              .select("_sb_key", "_sb_at", *(F.sum(f"_sb_{name}").over(earlier).alias(f"_sb_{name}_before") for name in values)))
     inside = Window.partitionBy(key, "_sb_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.withColumn("_sb_inside", F.sum("_sb_value").over(inside))
+    sums = [(F.coalesce(f"_sb_{name}_inside", F.lit(0)) + F.coalesce(f"_sb_{name}_before", F.lit(0))).alias(name) for name in values]
+    return (rows.select("*", *(F.sum(f"_sb_{name}").over(inside).alias(f"_sb_{name}_inside") for name in values))
             .join(blocks, F.col(key).eqNullSafe(F.col("_sb_key")) & (F.col("_sb_block") == F.col("_sb_at")))
-            .withColumn(name, F.coalesce("_sb_inside", F.lit(0)) + F.coalesce("_sb_before", F.lit(0)))
-            .drop("_sb_block", "_sb_value", "_sb_key", "_sb_at", "_sb_before", "_sb_inside"))
+            .select(*df.columns, *sums))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.ordering import sum_before
+from shelfspark.functions.ordering import SEQS_PER_BLOCK, sum_before
 from shelfspark.operators.stock import STOCK_LEDGER_SQL, stock_ledger
 from shelfspark.sources.tables import Shop
 
-SEQS_PER_BLOCK = 1_000_000
-
 
 def allocate_sale_totals(shop: Shop) -> DataFrame:
     """The total charged for every sale, spread over its books in proportion to quantity x price, to the cent.
@@ -64,7 +62,7 @@ def demand_during_restock(shop: Shop) -> DataFrame:
         F.struct(F.col("confirmed_date").alias("at"), F.lit(1).alias("sign")))).alias("end")).select("isbn", "order_id", "end.*")
     moments = ends.unionByName(sold, allowMissingColumns=True)
     # At one moment, a date comes before the sales, which count from then on.
-    summed = sum_before(moments, "isbn", F.to_date("at"), [F.col("at"), F.col("order_id").isNull()], F.coalesce("copies", F.lit(0)), "before")
+    summed = sum_before(moments, "isbn", F.to_date("at"), [F.col("at"), F.col("order_id").isNull()], {"before": F.col("copies")})
     demand = summed.where("order_id IS NOT NULL").groupBy("order_id").agg(F.sum(F.col("before") * F.col("sign")).alias("demand"))
     waited = orders.join(demand, "order_id").withColumn(
         "demand", F.when(F.col("confirmed_date") > F.col("order_date"), F.col("demand")).otherwise(0))
@@ -98,7 +96,7 @@ def stock_outages(shop: Shop) -> DataFrame:
     refused = (F.col("status") == "NEGATIVE_STOCK") & (F.col("stock_before") <= 0)
     events = ledger.select("seq", "isbn", begins.cast("int").alias("begins"), ends.alias("ends"), refused.alias("refused")).where(
         "begins = 1 OR ends OR refused")
-    numbered = sum_before(events, "isbn", F.floor(F.col("seq") / SEQS_PER_BLOCK), [F.col("seq")], F.col("begins"), "earlier")
+    numbered = sum_before(events, "isbn", F.floor(F.col("seq") / SEQS_PER_BLOCK), [F.col("seq")], {"earlier": F.col("begins")})
     moves = shop.movements().select("seq", "ts", "quantity")
     numbered = (numbered.join(moves, "seq").join(opening, "isbn")
                 .select("isbn", (F.col("earlier") + F.col("begins") + F.col("opened")).cast("int").alias("outage"), "ts", "quantity", "begins", "ends", "refused"))
