@@ -14,7 +14,7 @@ from shelfspark.operators import access, accounts, analytics
 from shelfspark.operators import carts
 from shelfspark.operators import catalog as cat
 from shelfspark.operators import checkout as checkout_ops
-from shelfspark.operators import customers, erasure, ingest, integrity, merge, names, payments, recommend, replay, search_index, stock
+from shelfspark.operators import customers, duplicates, erasure, ingest, integrity, merge, names, payments, recommend, replay, search_index, stock
 from shelfspark.operators import reports
 from shelfspark.session import job_output_dir, lasting_output_dir
 from shelfspark.sources import redact, requests, tables
@@ -457,3 +457,10 @@ def erase_inactive_customers(spark: SparkSession, root: str, out: str | None = N
     for name in ("users", "customer_profiles", "shopping_cart", "sale_headers", "api_requests"):
         store(made[name], out, name)
     return store(made["outcomes"], out, "outcomes")
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    made, out = duplicates.merge_duplicate_accounts(_shop(spark, root)), out or job_output_dir(spark, "merge_duplicate_accounts")
+    for name in ("users", "customer_profiles", "sale_headers", "shopping_cart"):
+        store(made[name], out, name)
+    return store(made["outcomes"], out, "outcomes")
