@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import by_size
-from shelfspark.llm.skew import spread_join
 from shelfspark.session import checkpoint_dir
 
 UNKNOWN = "und"
@@ -198,7 +197,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
 
     cuts = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     for name, part in (("l", _part(F.lit(1), F.col("cut"))), ("r", _part(F.col("cut") + 1, F.col("size") - F.col("cut")))):
-        cuts = spread_join(cuts.withColumn("key", _key(part)), known.withColumnRenamed("times", name), "key", by="phrase").drop("key")
+        cuts = cuts.withColumn("key", _key(part)).join(known.withColumnRenamed("times", name), "key").drop("key")
     whole = "decimal(38,0)"
     score = F.expr(f"(cast(times as {whole}) * cast(times as {whole}) * 1000000) div (cast(l as {whole}) * cast(r as {whole}))")
     scored = cuts.groupBy("lang", "phrase", F.col("times").alias("a")).agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low"))
