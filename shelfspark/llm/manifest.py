@@ -73,9 +73,10 @@ def grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
     levels, roots, nodes = [], leaves.where("size = 1").select("tree", "hash"), leaves
     while largest > 1 or not levels:
         # Upper levels are small, and one task joins them faster than many.
-        level = _with_siblings(nodes.coalesce(1) if count <= FEW else nodes, arity).checkpoint()
+        few = count <= FEW
+        level = _with_siblings(nodes.coalesce(1) if few else nodes, arity).checkpoint()
         count = count * 2 // 3  # at most so many parents: trees of one node are done, and runs but the last are full
-        levels.append(level)
+        levels.append((level.coalesce(1) if few else level, few))
         nodes = level.where((F.col("index") % arity == 0) & (F.col("size") > 1)).select(
             "tree", F.expr(f"index div {arity}").alias("index"), F.ceil(F.col("size") / arity).alias("size"),
             digest(F.col("hash"), F.col("after")).alias("hash"))
@@ -85,7 +86,7 @@ def grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
 
     step = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast(STEPS))
     above = None
-    for depth, level in reversed(list(enumerate(levels))):
+    for depth, (level, few) in reversed(list(enumerate(levels))):
         found = level.withColumn("steps", step).drop("before", "after")
         if above is not None:
             upper = above.select(F.col("tree").alias("_tree"), F.col("index").alias("_index"), F.col("steps").alias("_steps"))
@@ -93,8 +94,8 @@ def grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
             found = (found.join(upper.hint("merge"), (F.col("tree") == F.col("_tree")) & (F.expr(f"index div {arity}") == F.col("_index")), "left")
                      .withColumn("steps", F.concat("steps", F.coalesce("_steps", F.array().cast(STEPS))))
                      .drop("_tree", "_index", "_steps"))
-        # A plan over all levels would be planned anew whenever one of its joins is done.
-        above = found.checkpoint() if depth and depth % 4 == 0 else found
+        # A plan over many large levels would be planned anew whenever one of its joins is done.
+        above = found.checkpoint() if depth and depth % 4 == 0 and not few else found
     return above, roots
 
 
