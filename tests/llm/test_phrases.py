@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from shelfspark.llm import phrases
 from shelfspark.llm.phrases import collocations
 
 
@@ -53,3 +55,9 @@ def test_against_plain_counts(spark, seed, longest, sketch):
 def test_no_words(spark):
     for rows in [], [("en", None), (None, " ,")]:
         assert collocations(spark.createDataFrame(rows, "lang string, text string")).count() == 0
+
+
+def test_many_rare_phrases_do_not_pass_for_frequent_ones(spark):
+    rows = [("en", " ".join(f"w{i}" for i in range(start, start + 1000))) for start in range(0, 20_000, 1000)] + [("en", "often. " * 10)]
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert np.unpackbits(phrases._reachable(texts, 3, 10, 1 << 10, 60_000)).sum() == 1
