@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfspark.llm.repeats import drop_repeated_passages
+from shelfspark.llm.repeats import OWNER, SPAN, _block, drop_repeated_passages, from_blocks
 from shelfspark.llm.sorted_runs import merge_runs, read_run, sort_strings
+from shelfspark.llm.twice_seen import HASHES, TwiceSeen, by_segment
 
 
 def plain(docs, least):
@@ -73,3 +75,20 @@ def test_merged_runs_are_in_order():
     assert [string for _, _, string in merged] == sorted(strings)
     for (_, _, before), (shared, _, string) in zip(merged, merged[1:], strict=False):
         assert before[:shared] == string[:shared] and before[shared:shared + 1] != string[shared:shared + 1] or before == string
+
+
+def test_hashes_seen_once_do_not_fill_the_filter(spark):
+    hashes = np.random.default_rng(5).integers(0, 1 << 64, 200_000, np.uint64)
+    batches = [by_segment(np.sort(some), some[:0]) for some in (hashes[:100_000], hashes[99_000:])]
+    rows = spark.createDataFrame(pa.Table.from_batches(batches), HASHES)
+    found = TwiceSeen(rows, len(hashes), largest=1 << 14).holds(hashes)
+    assert found[99_000:100_000].all() and found.sum() < 2000
+
+
+def test_blocks_are_cut_a_few_strings_at_a_time():
+    sizes, owners = np.full(10_000, 60), np.zeros(10_000, OWNER)
+    owners["doc"] = np.arange(10_000)
+    block = _block(0, np.zeros(10_000), sizes, bytes(range(60)) * 10_000, owners, np.zeros(0, SPAN))
+    found = list(from_blocks(iter([block])))
+    assert max(len(data) for data, _, _ in found) < 300_000 and sum(len(data) for data, _, _ in found) == 600_000
+    assert np.concatenate([owners["doc"] for _, _, owners in found]).tolist() == list(range(10_000))
