@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import add_months, as_date, month_start, ts_literal
+from shelfspark.functions.shares import tasks_for
 from shelfspark.sources.tables import Shop
 
 DEFAULT_AS_OF = "2024-12-15"
@@ -216,16 +217,24 @@ ORDER BY o.order_date DESC NULLS LAST, o.order_id ASC
 
 
 def order_history(shop: Shop, user_id: int | None = None) -> DataFrame:
-    """Every customer's past sale lines with the header repeated on each line, newest first."""
+    """Every customer's past sale lines with the header repeated on each line, newest first.
+
+    Lines are dealt out among as many tasks as their number asks for. Headers and books are looked up in hash tables, so
+    that a best-seller's lines need not be sorted in one task.
+    """
     headers = shop.sale_headers.where(F.col("user_id").isNotNull())
     if user_id is not None:
         headers = headers.where(F.col("user_id") == user_id)
     headers = headers.select("sale_id", "user_id", "sale_date", "total_price")
-    return (shop.sale_items.join(headers, "sale_id").dropDuplicates(["sale_id", "isbn"])
-            .join(shop.books.select("isbn", F.col("title").alias("book_name")), "isbn")
+    books = shop.books.select("isbn", F.col("title").alias("book_name"))
+    tasks = tasks_for(shop.sale_items)
+    newest_first = [F.col("order_date").desc(), F.col("order_no").asc(), F.col("isbn").asc()]
+    return (shop.sale_items.repartition(tasks, "sale_id")
+            .join(headers.repartition(tasks, "sale_id").hint("shuffle_hash"), "sale_id").dropDuplicates(["sale_id", "isbn"])
+            .repartition(tasks, "isbn").join(books.repartition(tasks, "isbn").hint("shuffle_hash"), "isbn")
             .select("user_id", F.col("sale_id").alias("order_no"), F.col("sale_date").alias("order_date"),
                     "total_price", "isbn", "book_name", "quantity", "price")
-            .orderBy(F.col("order_date").desc(), F.col("order_no").asc(), F.col("isbn").asc()))
+            .repartitionByRange(tasks, *newest_first).sortWithinPartitions(*newest_first))
 
 
 ORDER_HISTORY_SQL = """
