@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfspark.functions.dates import add_months, as_date
+from shelfspark.functions.shares import tasks_for
 from shelfspark.session import checkpoint_dir
 from shelfspark.sources.tables import Shop
 
@@ -101,15 +102,20 @@ def books_bought_together(shop: Shop, min_sales: int = 20) -> DataFrame:
 
     A pair can only be that frequent when both books are, so lines of books in
     fewer than `min_sales` sales are dropped before lines are paired within a
-    sale; only the surviving lines are self-joined.
+    sale; only the surviving lines are self-joined. Lines and pairs are dealt out
+    among as many tasks as the number of lines asks for.
     """
-    lines = shop.sale_items.select("sale_id", "isbn").where(F.col("isbn").isNotNull()).distinct()
+    tasks = tasks_for(shop.sale_items)
+    lines = (shop.sale_items.select("sale_id", "isbn").where(F.col("isbn").isNotNull())
+             .repartition(tasks, "sale_id").distinct())
     support = lines.groupBy("isbn").agg(F.count(F.lit(1)).alias("sales_a"))
     frequent = support.where(F.col("sales_a") >= min_sales)
-    kept = lines.join(frequent.select("isbn"), "isbn", "left_semi")
+    kept = (lines.join(frequent.select("isbn").hint("shuffle_hash"), "isbn", "left_semi")
+            .repartition(tasks, "sale_id"))
     a = kept.select("sale_id", F.col("isbn").alias("isbn_a"))
     b = kept.select("sale_id", F.col("isbn").alias("isbn_b"))
     pairs = (a.join(b, "sale_id").where(F.col("isbn_a") < F.col("isbn_b"))
+             .repartition(tasks, "isbn_a", "isbn_b")
              .groupBy("isbn_a", "isbn_b").agg(F.count(F.lit(1)).alias("together"))
              .where(F.col("together") >= min_sales))
     return (pairs.join(frequent.select(F.col("isbn").alias("isbn_a"), "sales_a"), "isbn_a")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions import shares
+from shelfspark.operators.analytics import books_bought_together
 from shelfspark.operators.reports import order_history
 from shelfspark.testing import make_shop
 
@@ -32,3 +33,10 @@ def test_order_history(shop):
     assert tasks(found) > 20
     rows = [(-row.order_date.timestamp(), row.order_no, row.isbn) for row in found.collect()]
     assert len(rows) == 2000 and rows == sorted(rows)
+
+
+def test_books_bought_together(shop):
+    grouped = books_bought_together(shop, min_sales=25)
+    rows = {(int(r.isbn_a), int(r.isbn_b)): (r.together, r.share_a) for r in grouped.collect()}
+    assert rows == {tuple(sorted((i, (i + 1) % 40))): (25, 0.5) for i in range(40)}
+    assert "REPARTITION_BY_NUM" in grouped._jdf.queryExecution().toString()
