@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.shares import tasks_for
 from shelfspark.schemas import CATEGORIES, FOREIGN_KEYS, ORDER_STATUSES, PRIMARY_KEYS, RELATIONAL_TABLES, ROLES
 from shelfspark.sources.tables import Shop
 
@@ -119,16 +120,21 @@ def key_checks() -> list[tuple[str, str, list[str], bool]]:
 
 
 def check_keys(shop: Shop) -> DataFrame:
-    """Key values held by two or more rows, identical copies included; NULL keys ignored."""
-    parts = []
+    """Key values held by two or more rows, identical copies included; NULL keys ignored.
+
+    The keys of all tables are dealt out together, among as many tasks as their number asks for.
+    """
+    parts, names = [], []
     for table, key_name, cols, lower in key_checks():
-        df = shop.table(table)
         values = [F.lower(c) if lower else F.col(c).cast("string") for c in cols]
-        keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        parts.append(keyed.groupBy(F.concat_ws("|", *values).alias("key_value"))
-                     .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-                     .select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"), "key_value", "copies"))
-    return reduce(DataFrame.unionByName, parts)
+        keyed = shop.table(table).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+        parts.append(keyed.select(F.lit(len(names)).alias("_check"), F.concat_ws("|", *values).alias("key_value")))
+        names.append(F.struct(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name")))
+    keys = reduce(DataFrame.unionByName, parts)
+    held = (keys.repartition(tasks_for(keys), "_check", "key_value").groupBy("_check", "key_value")
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+            .withColumn("_name", F.array(*names)[F.col("_check")]))
+    return held.select("_name.table_name", "_name.key_name", "key_value", "copies")
 
 
 def check_references(shop: Shop) -> DataFrame:

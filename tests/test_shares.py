@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import shares
 from shelfspark.operators.analytics import books_bought_together
+from shelfspark.operators.integrity import check_keys
 from shelfspark.operators.reports import order_history
 from shelfspark.testing import make_shop
 
@@ -35,6 +36,13 @@ def test_order_history(shop):
     assert len(rows) == 2000 and rows == sorted(rows)
 
 
+def test_check_keys(shop):
+    found = check_keys(shop)
+    assert tasks(found) > 20
+    rows = found.collect()
+    assert len(rows) == 2000 and {(r.table_name, r.key_name, r.copies) for r in rows} == {("sale_items", "sale_id|isbn", 2)}
+
+
 def test_books_bought_together(shop):
     grouped = books_bought_together(shop, min_sales=25)
     rows = {(int(r.isbn_a), int(r.isbn_b)): (r.together, r.share_a) for r in grouped.collect()}
