@@ -85,6 +85,13 @@ def test_hashes_seen_once_do_not_fill_the_filter(spark):
     assert found[99_000:100_000].all() and found.sum() < 2000
 
 
+def test_hashes_are_sent_in_few_bytes():
+    hashes = np.sort(np.random.default_rng(6).integers(0, 1 << 64, 300_000, np.uint64))
+    sent = by_segment(hashes, hashes[:1000])
+    assert sum(sent["n"].to_pylist()) == len(hashes)
+    assert sum(map(len, sent["seen"].to_pylist())) < 3.5 * len(hashes)
+
+
 def test_blocks_are_cut_a_few_strings_at_a_time():
     sizes, owners = np.full(10_000, 60), np.zeros(10_000, OWNER)
     owners["doc"] = np.arange(10_000)
