@@ -267,6 +267,32 @@ def test_index_matches_like_for_every_term_shape(spark):
     assert got == expected
 
 
+def test_logged_searches_are_answered_without_shuffling_answers(spark, monkeypatch, capsys):
+    from shelfspark.operators import search_index
+
+    # Requests are made up for the test.
+    asked = [("search/title", "title=Fleet"), ("search/title", "title=fLEET"), ("search/title", "title=%25"), ("search/author", "author=lee"),
+             ("search/publisher", "publisher=or_h"), ("category/Art", None), ("category/art", None), ("category/Art", None),
+             ("global-search", "query=lee"), ("global-search", "query=LEE"), ("global-search", "query=o")]
+    shop = catalog_shop(spark)
+    rows = [(_request(seq, "GET", f"/api/books/{path}", token=None), query) for seq, (path, query) in enumerate(asked)]
+    requests = [(*row[:4], query, *row[5:]) for row, query in rows]
+    shop = shop.with_tables(api_requests=make_shop(spark, api_requests=requests).api_requests)
+    monkeypatch.setattr(search_index, "SEARCHES_PER_PART", 2, raising=False)
+    by_route = search_index.search_by_route(shop)
+    every = ["B1", "B2", "B3", "B4"]
+    expected = {0: ["B2"], 1: ["B2"], 2: every, 3: ["B1", "B4"], 4: every, 5: every, 7: every}
+    assert sorted((r.seq, r.isbn) for r in by_route.collect()) == [(seq, isbn) for seq, found in expected.items() for isbn in found]
+    by_term = search_index.answer_logged_searches(shop)
+    assert sorted((r.seq, r.isbn, r.authors) for r in by_term.collect() if r.seq < 10) == [
+        (seq, isbn, authors) for seq in (8, 9) for isbn, authors in (("B1", "Ann Lee"), ("B2", "Bo Chan"), ("B4", "Ann Lee, Ann Lee"))]
+    for answers in (by_route, by_term):
+        capsys.readouterr()
+        answers.explain()
+        plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+        assert plan.index("Join") < plan.index("Exchange") and "Generate inline(searches" in plan[:plan.index("Join")]
+
+
 def test_registration_and_profile_tables(spark):
     import json as _json
 
